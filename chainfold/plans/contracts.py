@@ -85,9 +85,9 @@ def monthly_contract_value(txs: DataFrame, contracts: DataFrame) -> DataFrame:
     return m.select("month", "total_value").orderBy(F.col("total_value").desc(), F.col("month").asc())
 
 
-def contract_gas_by_month(txs: DataFrame, contracts: DataFrame) -> DataFrame:
-    """All monthly contract answers in one table: ``month, avg_gas_price, total_gas, total_value``."""
-    m = _monthly(contract_monthly_rollup(txs, contracts))
+def contract_gas_by_month(rollup: DataFrame) -> DataFrame:
+    """All monthly contract answers from a roll-up: ``month, avg_gas_price, total_gas, total_value``."""
+    m = _monthly(rollup)
     return m.select(
         "month", exact_mean("total_gas_price", "rows").alias("avg_gas_price"), "total_gas", "total_value"
     ).orderBy("month")
@@ -102,10 +102,22 @@ def average_contract_gas(txs: DataFrame, contracts: DataFrame) -> DataFrame:
 
     One row, or none when no transaction reaches a contract.
     """
-    o = _overall_gas(contract_monthly_rollup(txs, contracts))
+    return average_gas_of_rollup(contract_monthly_rollup(txs, contracts))
+
+
+def average_gas_of_rollup(rollup: DataFrame) -> DataFrame:
+    """Mean gas over all joined rows of a roll-up: ``avg_gas``; no row when it is empty."""
+    o = _overall_gas(rollup)
     return o.where(F.col("rows") > 0).select(exact_mean("total_gas", "rows").alias("avg_gas"))
 
 
+def top_with_gas_of_rollup(rollup: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` contracts of a roll-up with the most value: ``address, total_value, avg_gas``."""
+    per = _per_contract(rollup)
+    ranked = per.select("address", "total_value", exact_mean("total_gas", "rows").alias("avg_gas"))
+    return top_k(ranked, "total_value", "address", k)
+
+
 def _per_contract(rollup: DataFrame) -> DataFrame:
     return rollup.groupBy("address").agg(
         F.sum("total_value").cast(WEI).alias("total_value"),
@@ -119,9 +131,7 @@ def top_contracts_with_gas(txs: DataFrame, contracts: DataFrame, k: int = 10) ->
 
     Columns: ``address, total_value, avg_gas``; ties by address ascending.
     """
-    per = _per_contract(contract_monthly_rollup(txs, contracts))
-    ranked = per.select("address", "total_value", exact_mean("total_gas", "rows").alias("avg_gas"))
-    return top_k(ranked, "total_value", "address", k)
+    return top_with_gas_of_rollup(contract_monthly_rollup(txs, contracts), k)
 
 
 def top_contracts_gas_vs_overall(txs: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
@@ -131,13 +141,7 @@ def top_contracts_gas_vs_overall(txs: DataFrame, contracts: DataFrame, k: int =
     one-row scalar subquery, evaluated once and attached to the k rows.
     """
     rollup = contract_monthly_rollup(txs, contracts)
-    per = _per_contract(rollup)
-    ranked = top_k(
-        per.select("address", "total_value", exact_mean("total_gas", "rows").alias("avg_gas")),
-        "total_value",
-        "address",
-        k,
-    )
+    ranked = top_with_gas_of_rollup(rollup, k)
     overall = _overall_gas(rollup).select(exact_mean("total_gas", "rows"))
     return ranked.withColumn("overall_avg_gas", overall.scalar()).orderBy(
         F.col("total_value").desc(), F.col("address").asc()

@@ -73,3 +73,4 @@ SCAM_REPORTS = StructType(
 # The flat scam list: one row per listed address, with the header the list is written with.
 SCAM_LIST = StructType(_text("address", "id", "category", "status"))
 SCAM_LIST_HEADER = ("Address", "Id", "Cat", "Status")
+SCAM_LIST_FILE = StructType(_text(*SCAM_LIST_HEADER))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from chainfold.sources.layouts import SCAM_LIST, SCAM_LIST_HEADER
+from chainfold.sources.layouts import SCAM_LIST_FILE, SCAM_LIST_HEADER
 
 # Read back as null only by a field that is this exact text, which the list never holds,
 # so empty fields come back as empty text.
@@ -29,25 +29,33 @@ def read_result(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 
 
 def write_scams_csv(scams: DataFrame, path: str) -> None:
-    """Write the flat scam list as CSV with header ``Address,Id,Cat,Status`` and no index.
+    """Write the flat scam list as CSV under ``path``, replacing what was there.
 
-    Fields containing a comma or quote are quoted; empty text is written as nothing.
+    Columns ``Address,Id,Cat,Status`` and no row index. Every part file is a complete
+    CSV file with that one header line, so the list is written by all tasks in
+    parallel. A field containing a comma, quote or line break is quoted, a quote inside
+    it doubled; empty text is written as ``""`` so that it reads back as text, not null.
     """
     (
         scams.select("address", "id", "category", "status")
         .toDF(*SCAM_LIST_HEADER)
         .write.mode("overwrite")
         .option("header", True)
-        .option("emptyValue", "")
+        .option("escape", '"')
         .csv(path)
     )
 
 
 def read_scams_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a flat scam list written by :func:`write_scams_csv`, empty text kept as text."""
+    """Read a flat scam list written by :func:`write_scams_csv`: ``Address, Id, Cat, Status``.
+
+    Quoting is honoured and empty fields come back as empty text.
+    """
     return (
-        spark.read.schema(SCAM_LIST)
+        spark.read.schema(SCAM_LIST_FILE)
         .option("header", True)
+        .option("escape", '"')
+        .option("multiLine", True)
         .option("nullValue", _NO_NULL)
         .option("emptyValue", "")
         .csv(path)
