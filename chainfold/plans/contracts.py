@@ -248,3 +248,59 @@ def run_top_contracts_gas_vs_overall(spark: SparkSession, data_dir: str) -> Data
 
 def run_contract_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return contract_consistency_check(*_tables(spark, data_dir))
+
+
+def approx_top_contracts_by_value(txs: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
+    """Approximate top-k contracts by value received: ``address, total_value`` (DOUBLE).
+
+    Same counted rows as :func:`top_contracts_by_value`, but summed as doubles: the
+    aggregation buffer is a fixed 8 bytes per recipient on Spark's primitive fast
+    path instead of an exact 38-digit decimal, and the relative error (about 1e-15 per
+    addition, far below 1%) cannot reorder the top ten unless totals are within that
+    margin of each other.
+    """
+    counted = txs.where(tx_value_ok() & F.col("to_address").isNotNull())
+    per_recipient = counted.groupBy(F.col("to_address").alias("address")).agg(
+        F.sum(F.col("value").cast("double")).alias("v")
+    )
+    joined = per_recipient.join(contract_copies(contracts), "address")
+    totals = joined.select("address", (F.col("v") * F.col("copies")).alias("total_value"))
+    return top_k(totals, "total_value", "address", k)
+
+
+# Relative rank error of the per-month quantile sketches: 1 / QUANTILE_ACCURACY.
+QUANTILE_ACCURACY = 10_000
+
+
+def approx_monthly_contract_gas_price_quantiles(txs: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Approximate median and 90th percentile gas price of contract-bound transactions per month.
+
+    Joined rows as :func:`monthly_contract_gas_price` (a contract exported twice
+    counts each transaction twice). Each month keeps a fixed-size quantile sketch
+    (``percentile_approx``, rank error 1/10,000 of the month's rows), merged across
+    tasks, so memory does not grow with the month's traffic. Columns: ``month,
+    tx_rows, p50_gas_price, p90_gas_price``.
+    """
+    counted = txs.where(tx_value_gas_time_ok() & F.col("to_address").isNotNull())
+    copies = contract_copies(contracts)
+    joined = counted.join(copies, counted["to_address"] == copies["address"])
+    rows = joined.select(
+        utc_month("block_timestamp").alias("month"),
+        F.col("gas_price").cast("double").alias("gas_price"),
+        F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_copy"),
+    )
+    q = F.percentile_approx("gas_price", [0.5, 0.9], QUANTILE_ACCURACY)
+    return (
+        rows.groupBy("month")
+        .agg(F.count(F.lit(1)).alias("tx_rows"), q.alias("q"))
+        .select("month", "tx_rows", F.col("q")[0].alias("p50_gas_price"), F.col("q")[1].alias("p90_gas_price"))
+        .orderBy("month")
+    )
+
+
+def run_approx_top_contracts_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_top_contracts_by_value(*_tables(spark, data_dir))
+
+
+def run_approx_monthly_contract_gas_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_monthly_contract_gas_price_quantiles(*_tables(spark, data_dir))

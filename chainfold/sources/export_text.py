@@ -84,3 +84,24 @@ def load_scam_list_text(spark: SparkSession, path: str, drop_header: bool = True
     if drop_header:
         f = f.where(F.get(F.col("fields"), 0) != F.lit("Address"))
     return f.select(*[F.get(F.col("fields"), i).alias(n) for i, n in enumerate(SCAM_LIST.fieldNames())])
+
+
+# Field count of each export file, by table name.
+EXPORT_FIELD_COUNTS = {
+    "chain_blocks": len(BLOCK_FIELDS),
+    "chain_txs": len(TRANSACTION_FIELDS),
+    "chain_contracts": len(CONTRACT_FIELDS),
+}
+
+
+def keep_exact_arity(lines: DataFrame, field_counts: dict[str, int] | None = None) -> DataFrame:
+    """Lines of several export files (``table_name, line``) that split into exactly their
+    file's field count; columns ``table_name, line, fields``.
+
+    The expected count is a literal map lookup inside the same projection, so lines of
+    all files are checked in one pass without a join.
+    """
+    counts = EXPORT_FIELD_COUNTS if field_counts is None else field_counts
+    expected = F.create_map(*[F.lit(x) for kv in counts.items() for x in kv])[F.col("table_name")]
+    fields = F.split(F.col("line"), ",", -1)
+    return lines.select("table_name", "line", fields.alias("fields")).where(F.size("fields") == expected)
