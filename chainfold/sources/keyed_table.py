@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chainfold.operators.merge import latest_by_key
 from chainfold.session import output_root
+from chainfold.sources.files import path_exists
 
 BUCKET = "key_bucket"
 
@@ -29,13 +30,6 @@ def hex_bucket(key: str, digits: int = 2) -> Column:
     return F.lower(F.substring(F.col(key), 3, digits))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
-
-
 def upsert_latest(
     spark: SparkSession,
     updates: DataFrame,
@@ -47,9 +41,12 @@ def upsert_latest(
     """Merge ``updates`` into the table at ``path``: newer landings replace older ones per key."""
     output_root(spark)  # makes sure a checkpoint directory exists
     new = updates.withColumn(BUCKET, bucket)
-    if _exists(spark, path):
+    # Bucket folders appear only when a write commits, so an existing folder holds
+    # committed rows (a dynamic overwrite leaves no marker at the table root).
+    if path_exists(spark, path):
         touched = new.select(BUCKET).distinct()
-        old = spark.read.parquet(path).join(F.broadcast(touched), BUCKET, "left_semi")
+        # The declared schema keeps bucket names as text ("04" must not become 4).
+        old = spark.read.schema(new.schema).parquet(path).join(F.broadcast(touched), BUCKET, "left_semi")
         combined = old.select(*new.columns).unionByName(new)
     else:
         combined = new
@@ -64,4 +61,4 @@ def upsert_latest(
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     """The merged table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+    return spark.read.option("recursiveFileLookup", False).parquet(path).drop(BUCKET)
