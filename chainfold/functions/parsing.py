@@ -42,8 +42,7 @@ def is_integer_text(c: Column | str) -> Column:
 
 def parse_wei(c: Column | str) -> Column:
     """Amount in wei as DECIMAL(38,0), rounded half up; null if unreadable or over 38 digits."""
-    c = _col(c)
-    return F.when(is_decimal_text(c), c.try_cast("decimal(38,0)"))
+    return read_decimal(c, "decimal(38,0)")
 
 
 def parse_whole(c: Column | str) -> Column:
@@ -57,13 +56,32 @@ def parse_integer(c: Column | str) -> Column:
     return F.when(is_integer_text(c), c.try_cast("bigint"))
 
 
-def parse_seconds(c: Column | str) -> Column:
-    """Epoch seconds floored to a whole second; null if unreadable or outside years 1 to 9999.
+# Decimal types the text is first read into: whole wei, and seconds with 24 fraction
+# digits so that flooring happens before any rounding.
+WEI_TYPE = "decimal(38,0)"
+SECONDS_TYPE = "decimal(38,24)"
 
-    The text is read with 24 fraction digits so that flooring happens before any rounding:
-    ``'1539348460.9999999'`` gives 1539348460.
-    """
+
+def read_decimal(c: Column | str, dtype: str) -> Column:
+    """The text as ``dtype`` when it is a decimal number that fits, else null."""
     c = _col(c)
-    exact = F.when(is_decimal_text(c), c.try_cast("decimal(38,24)"))
+    return F.when(is_decimal_text(c), c.try_cast(dtype))
+
+
+def whole_of(exact: Column) -> Column:
+    """A DECIMAL(38,0) as BIGINT, null when it does not fit."""
+    return exact.try_cast("bigint")
+
+
+def seconds_of(exact: Column) -> Column:
+    """A DECIMAL(38,24) time floored to whole seconds, null outside years 1 to 9999."""
     seconds = F.floor(exact).try_cast("bigint")
     return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds)
+
+
+def parse_seconds(c: Column | str) -> Column:
+    """Epoch seconds floored to a whole second; null if unreadable or outside years 1 to 9999.
+
+    ``'1539348460.9999999'`` gives 1539348460: the fraction is kept until the floor.
+    """
+    return seconds_of(read_decimal(c, SECONDS_TYPE))

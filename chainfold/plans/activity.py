@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chainfold.functions.means import exact_mean
 from chainfold.functions.time import utc_month
-from chainfold.operators.guards import block_time_count_ok, tx_value_time_ok
+from chainfold.operators.guards import BLOCK_TIME_COUNT, TX_VALUE_TIME, block_time_count_ok, tx_value_time_ok
 from chainfold.sources.tables import (
     load_blocks_export,
     load_transactions_export,
@@ -53,8 +53,8 @@ def monthly_average_value(txs: DataFrame) -> DataFrame:
 
 
 def run_monthly_transaction_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_transaction_count(read_blocks(load_blocks_export(spark, data_dir)))
+    return monthly_transaction_count(read_blocks(load_blocks_export(spark, data_dir), BLOCK_TIME_COUNT))
 
 
 def run_monthly_average_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_average_value(read_transactions(load_transactions_export(spark, data_dir)))
+    return monthly_average_value(read_transactions(load_transactions_export(spark, data_dir), TX_VALUE_TIME))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainfold.functions.hexbits import HASH_COLUMNS, hex_bits, payload_bits
-from chainfold.operators.guards import block_size_ok
+from chainfold.operators.guards import BLOCK_SIZE, block_size_ok
 from chainfold.operators.topk import top_k
 from chainfold.sources.tables import load_blocks_export, read_blocks
 
@@ -54,7 +54,7 @@ def data_overhead_by_column(blocks: DataFrame) -> DataFrame:
 
 
 def run_top_miners_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_miners_by_size(read_blocks(load_blocks_export(spark, data_dir)))
+    return top_miners_by_size(read_blocks(load_blocks_export(spark, data_dir), BLOCK_SIZE))
 
 
 def run_data_overhead(spark: SparkSession, data_dir: str) -> DataFrame:

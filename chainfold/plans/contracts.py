@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chainfold.functions.means import exact_mean
 from chainfold.functions.time import utc_month
-from chainfold.operators.guards import tx_value_gas_time_ok, tx_value_ok
+from chainfold.operators.guards import TX_VALUE, TX_VALUE_GAS_TIME, tx_value_gas_time_ok, tx_value_ok
 from chainfold.operators.joins import contract_copies, contract_transactions
 from chainfold.operators.topk import top_k
 from chainfold.sources.tables import (
@@ -204,8 +204,10 @@ def contract_consistency_check(txs: DataFrame, contracts: DataFrame, k: int = 10
     )
 
 
-def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    txs = read_transactions(load_transactions_export(spark, data_dir))
+def _tables(
+    spark: SparkSession, data_dir: str, fields: tuple[str, ...] = TX_VALUE_GAS_TIME
+) -> tuple[DataFrame, DataFrame]:
+    txs = read_transactions(load_transactions_export(spark, data_dir), fields)
     contracts = read_contracts(load_contracts_export(spark, data_dir))
     return txs, contracts
 
@@ -219,7 +221,7 @@ def run_contract_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def run_top_contracts_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_contracts_by_value(*_tables(spark, data_dir))
+    return top_contracts_by_value(*_tables(spark, data_dir, TX_VALUE))
 
 
 def run_monthly_contract_gas_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,7 +301,7 @@ def approx_monthly_contract_gas_price_quantiles(txs: DataFrame, contracts: DataF
 
 
 def run_approx_top_contracts_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_top_contracts_by_value(*_tables(spark, data_dir))
+    return approx_top_contracts_by_value(*_tables(spark, data_dir, TX_VALUE))
 
 
 def run_approx_monthly_contract_gas_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

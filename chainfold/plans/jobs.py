@@ -24,6 +24,7 @@ from chainfold.plans.contracts import (
     top_contracts_by_value,
     top_with_gas_of_rollup,
 )
+from chainfold.operators.guards import BLOCK_SIZE, BLOCK_TIME_COUNT, TX_VALUE, TX_VALUE_TIME
 from chainfold.plans.scams import scam_grouping_sets
 from chainfold.session import output_path_for
 from chainfold.sources.results import read_result, read_scams_csv, write_result, write_scams_csv
@@ -57,24 +58,24 @@ def time_analysis_job(blocks_export: DataFrame, txs_export: DataFrame, out_dir:
     Returns ``month, transaction_count, avg_value`` for every month in either answer.
     """
     counts = _store(
-        monthly_transaction_count(read_blocks(blocks_export)), f"{out_dir}/monthly_transaction_count", MONTHLY_COUNT_SCHEMA
+        monthly_transaction_count(read_blocks(blocks_export, BLOCK_TIME_COUNT)), f"{out_dir}/monthly_transaction_count", MONTHLY_COUNT_SCHEMA
     )
     means = _store(
-        monthly_average_value(read_transactions(txs_export)), f"{out_dir}/monthly_average_value", MONTHLY_MEAN_SCHEMA
+        monthly_average_value(read_transactions(txs_export, TX_VALUE_TIME)), f"{out_dir}/monthly_average_value", MONTHLY_MEAN_SCHEMA
     )
     return counts.join(means, "month", "full").select("month", "transaction_count", "avg_value").orderBy("month")
 
 
 def popular_services_job(txs_export: DataFrame, contracts_export: DataFrame, out_dir: str) -> DataFrame:
     """Stores the ten contracts that received the most value; returns them read back."""
-    top = top_contracts_by_value(read_transactions(txs_export), read_contracts(contracts_export), 10)
+    top = top_contracts_by_value(read_transactions(txs_export, TX_VALUE), read_contracts(contracts_export), 10)
     stored = _store(top, f"{out_dir}/top_contracts_by_value", TOP_CONTRACTS_SCHEMA)
     return stored.orderBy(F.col("total_value").desc(), F.col("address").asc())
 
 
 def active_miners_job(blocks_export: DataFrame, out_dir: str) -> DataFrame:
     """Stores the ten miners with the most block bytes; returns them read back."""
-    stored = _store(top_miners_by_size(read_blocks(blocks_export), 10), f"{out_dir}/top_miners_by_size", TOP_MINERS_SCHEMA)
+    stored = _store(top_miners_by_size(read_blocks(blocks_export, BLOCK_SIZE), 10), f"{out_dir}/top_miners_by_size", TOP_MINERS_SCHEMA)
     return stored.orderBy(F.col("total_size").desc(), F.col("miner").asc())
 
 
@@ -111,12 +112,13 @@ def contract_gas_job(txs_export: DataFrame, contracts_export: DataFrame, out_dir
     return price.join(gas, "month").join(value, "month").orderBy("month")
 
 
-# Stored scam answers: result name, grouping it comes from, its columns, its order.
+# Stored scam answers: result name, grouping it comes from, its columns, its order
+# as (column, descending) pairs.
 SCAM_ANSWERS = (
-    ("scam_value_by_category", "category", ("category",), (F.col("total_value").desc(), F.col("category").asc())),
+    ("scam_value_by_category", "category", ("category",), (("total_value", True), ("category", False))),
     ("scam_value_by_category_month", "category,month", ("category", "month"), ()),
     ("scam_value_by_category_status", "category,status", ("category", "status"), ()),
-    ("monthly_scam_value", "month", ("month",), (F.col("month").asc(),)),
+    ("monthly_scam_value", "month", ("month",), (("month", False),)),
     ("scam_value_by_category_status_month", "category,status,month", ("category", "status", "month"), ()),
 )
 
@@ -131,13 +133,15 @@ def popular_scams_job(txs_export: DataFrame, reports: DataFrame, out_dir: str) -
     """
     spark = txs_export.sparkSession
     sets_path = f"{out_dir}/scam_grouping_sets"
-    scam_grouping_sets(read_transactions(txs_export), read_scam_reports(reports)).write.mode("overwrite").parquet(
+    scam_grouping_sets(read_transactions(txs_export, TX_VALUE_TIME), read_scam_reports(reports)).write.mode("overwrite").parquet(
         sets_path
     )
     sets = spark.read.parquet(sets_path)
     for name, grouping, cols, order in SCAM_ANSWERS:
         answer = sets.where(F.col("grouping") == grouping).select(*cols, "total_value")
-        write_result(answer.orderBy(*order) if order else answer, f"{out_dir}/{name}")
+        if order:
+            answer = answer.orderBy(*[F.col(c).desc() if down else F.col(c).asc() for c, down in order])
+        write_result(answer, f"{out_dir}/{name}")
     top = sets.where(F.col("grouping") == "id").select("id", "total_value")
     write_result(top.orderBy(F.col("total_value").desc(), F.col("id").asc()).limit(1), f"{out_dir}/top_scams_by_value")
     return read_result(
@@ -210,7 +214,7 @@ def run_write_scams_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_store_and_reload_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the top ten contracts by value and loads them back typed."""
     top = top_contracts_by_value(
-        read_transactions(load_transactions_export(spark, data_dir)),
+        read_transactions(load_transactions_export(spark, data_dir), TX_VALUE),
         read_contracts(load_contracts_export(spark, data_dir)),
     )
     path = output_path_for(spark, data_dir, "stored", "top_contracts_by_value")

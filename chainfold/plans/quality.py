@@ -85,7 +85,7 @@ def run_guard_rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_case_variant_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return case_variant_addresses(
-        read_transactions(load_transactions_export(spark, data_dir)),
+        read_transactions(load_transactions_export(spark, data_dir), ()),
         read_contracts(load_contracts_export(spark, data_dir)),
         read_scam_reports(load_scam_reports(spark, data_dir)),
     )

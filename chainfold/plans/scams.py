@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainfold.operators.flatten import flatten_scam_reports
-from chainfold.operators.guards import tx_value_time_ok
+from chainfold.operators.guards import TX_VALUE_TIME, tx_value_time_ok
 from chainfold.operators.joins import scam_transactions
 from chainfold.operators.topk import top_k
 from chainfold.sources.tables import (
@@ -165,7 +165,7 @@ def scam_rollup_totals_check(txs: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    txs = read_transactions(load_transactions_export(spark, data_dir))
+    txs = read_transactions(load_transactions_export(spark, data_dir), TX_VALUE_TIME)
     reports = read_scam_reports(load_scam_reports(spark, data_dir))
     return txs, reports
 

@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainfold.functions.parsing import parse_integer, parse_seconds, parse_wei, parse_whole
+from chainfold.functions.parsing import (
+    SECONDS_TYPE,
+    WEI_TYPE,
+    parse_integer,
+    read_decimal,
+    seconds_of,
+    whole_of,
+)
 from chainfold.sources.layouts import (
     BLOCKS_EXPORT,
     CONTRACTS_EXPORT,
@@ -46,46 +53,66 @@ def load_scam_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(SCAM_REPORTS).parquet(table_path(data_dir, SCAM_REPORTS_TABLE))
 
 
-def read_blocks(export: DataFrame) -> DataFrame:
+BLOCK_NUMBERS = ("size", "timestamp", "transaction_count")
+BLOCK_TEXT = (
+    "number", "hash", "miner", "sha3_uncles", "logs_bloom", "transactions_root", "state_root",
+    "receipts_root", "loaded_at",
+)
+TRANSACTION_NUMBERS = ("value", "gas", "gas_price", "block_timestamp")
+TRANSACTION_TEXT = ("hash", "block_number", "transaction_index", "to_address", "loaded_at")
+
+
+def _parse_once(export: DataFrame, keep: tuple[str, ...], parsed: dict[str, object]) -> DataFrame:
+    """``keep`` columns plus each ``parsed`` expression, each evaluated once per row.
+
+    The parsed values pass through a one-element ``inline``: Catalyst does not copy a
+    generator's expressions into later filters, so a field read by several validity
+    tests and projections is still parsed only once. Filters on the kept columns still
+    reach the scan.
+    """
+    kept = [c for c in keep if c in export.columns]
+    if not parsed:
+        return export.select(*kept)
+    struct = F.struct(*[expr.alias(name) for name, expr in parsed.items()])
+    return export.select(*kept, F.inline(F.array(struct)))
+
+
+def read_blocks(export: DataFrame, fields: tuple[str, ...] = BLOCK_NUMBERS) -> DataFrame:
     """Typed blocks, one row per exported row.
 
     Hash columns and ``miner`` stay text exactly as written (empty stays empty).
     ``timestamp`` and ``transaction_count`` must be plain integers; ``size`` may carry a
-    fraction or exponent and is rounded half up.
+    fraction or exponent and is rounded half up. ``fields`` names the numeric fields to
+    type; an answer asks only for those it uses, so the scan reads no other.
     """
-    return export.select(
-        "number",
-        "hash",
-        "miner",
-        "sha3_uncles",
-        "logs_bloom",
-        "transactions_root",
-        "state_root",
-        "receipts_root",
-        parse_whole("size").alias("size"),
-        parse_integer("timestamp").alias("timestamp"),
-        parse_integer("transaction_count").alias("transaction_count"),
-        "loaded_at",
-    )
-
-
-def read_transactions(export: DataFrame) -> DataFrame:
+    readers = {
+        "size": read_decimal("size", WEI_TYPE),
+        "timestamp": parse_integer("timestamp"),
+        "transaction_count": parse_integer("transaction_count"),
+    }
+    decimals = _parse_once(export, BLOCK_TEXT, {f: readers[f] for f in fields})
+    finish = {"size": whole_of(F.col("size")), "timestamp": F.col("timestamp"), "transaction_count": F.col("transaction_count")}
+    keep = [c for c in BLOCK_TEXT if c in export.columns]
+    return decimals.select(*keep, *[finish[f].alias(f) for f in fields])
+
+
+def read_transactions(export: DataFrame, fields: tuple[str, ...] = TRANSACTION_NUMBERS) -> DataFrame:
     """Typed transactions, one row per exported row, amounts exact in wei.
 
     ``value`` and ``gas_price`` are DECIMAL(38,0) rounded half up; ``gas`` must fit
     BIGINT; ``block_timestamp`` is floored to a second and kept only in years 1 to 9999.
+    ``fields`` names the numeric fields to type; an answer asks only for those it uses.
     """
-    return export.select(
-        "hash",
-        "block_number",
-        "transaction_index",
-        "to_address",
-        parse_wei("value").alias("value"),
-        parse_whole("gas").alias("gas"),
-        parse_wei("gas_price").alias("gas_price"),
-        parse_seconds("block_timestamp").alias("block_timestamp"),
-        "loaded_at",
-    )
+    types = {"value": WEI_TYPE, "gas": WEI_TYPE, "gas_price": WEI_TYPE, "block_timestamp": SECONDS_TYPE}
+    decimals = _parse_once(export, TRANSACTION_TEXT, {f: read_decimal(f, types[f]) for f in fields})
+    finish = {
+        "value": F.col("value"),
+        "gas": whole_of(F.col("gas")),
+        "gas_price": F.col("gas_price"),
+        "block_timestamp": seconds_of(F.col("block_timestamp")),
+    }
+    keep = [c for c in TRANSACTION_TEXT if c in export.columns]
+    return decimals.select(*keep, *[finish[f].alias(f) for f in fields])
 
 
 def read_contracts(export: DataFrame) -> DataFrame:
