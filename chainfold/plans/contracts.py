@@ -306,3 +306,7 @@ def run_approx_top_contracts_by_value(spark: SparkSession, data_dir: str) -> Dat
 
 def run_approx_monthly_contract_gas_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_monthly_contract_gas_price_quantiles(*_tables(spark, data_dir))
+
+
+def run_contract_value_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contract_value_totals(*_tables(spark, data_dir, TX_VALUE))

@@ -20,12 +20,12 @@ from chainfold.sources.files import path_exists
 BUCKET = "key_bucket"
 
 
-def number_bucket(key: str, width: int = 100_000) -> Column:
+def number_bucket(key: str, width: int = 1_000_000) -> Column:
     """Bucket of a numeric key: consecutive ranges of ``width`` numbers."""
     return F.floor(F.col(key) / width).cast("bigint")
 
 
-def hex_bucket(key: str, digits: int = 2) -> Column:
+def hex_bucket(key: str, digits: int = 1) -> Column:
     """Bucket of a ``0x`` hex key: its first ``digits`` hex digits, lower-cased."""
     return F.lower(F.substring(F.col(key), 3, digits))
 
