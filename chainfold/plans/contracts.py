@@ -193,7 +193,7 @@ def contract_consistency_check(txs: DataFrame, contracts: DataFrame, k: int = 10
         F.coalesce(F.col("total_gas"), F.lit(0)).cast("bigint").alias("total_gas"),
     )
     by_value = _ordered_addresses(top_contracts_by_value(txs, contracts, k))
-    with_gas = _ordered_addresses(top_contracts_with_gas(txs, contracts, k).select("address", "total_value"))
+    with_gas = _ordered_addresses(top_with_gas_of_rollup(rollup, k).select("address", "total_value"))
     empty = F.array().cast("array<string>")
     lists_equal = F.coalesce(by_value.scalar(), empty) == F.coalesce(with_gas.scalar(), empty)
     return o.select(

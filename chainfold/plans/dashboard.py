@@ -2,9 +2,11 @@
 
 The transaction-side answers share one scan and one shuffle: transactions whose value
 and time read are reduced once per (recipient, month), carrying both the plain sums
-and the sums over rows whose gas fields also read. The monthly mean value, the
-contract answers (joined to the contract copy counts) and the scam value (joined to
-the flattened scam list) are all small roll-ups of that one reduced table.
+and the sums over rows whose gas fields also read. That reduced table is checkpointed
+to the shared checkpoint folder, because the three answers built on it prune and
+filter it differently and Catalyst would otherwise scan the transactions once for
+each. The monthly mean value, the contract answers (joined to the contract copy
+counts) and the scam value (joined to the flattened scam list) are small roll-ups of it.
 """
 
 from __future__ import annotations
@@ -15,9 +17,10 @@ from pyspark.sql import functions as F
 from chainfold.functions.means import exact_mean
 from chainfold.functions.time import utc_month
 from chainfold.operators.flatten import flatten_scam_reports
-from chainfold.operators.guards import tx_value_time_ok
+from chainfold.operators.guards import BLOCK_TIME_COUNT, tx_value_time_ok
 from chainfold.operators.joins import checked_broadcast, contract_copies
 from chainfold.plans.activity import monthly_transaction_count
+from chainfold.session import output_root
 from chainfold.sources.tables import (
     load_blocks_export,
     load_contracts_export,
@@ -57,7 +60,8 @@ def monthly_activity_dashboard(
 ) -> DataFrame:
     """Columns: ``month, transaction_count, avg_value, avg_contract_gas_price,
     contract_gas, contract_value, scam_value``; null where a month lacks that answer."""
-    per = recipient_month_sums(txs)
+    output_root(txs.sparkSession)  # makes sure a checkpoint directory exists
+    per = recipient_month_sums(txs).checkpoint(eager=True)
     mean_value = per.groupBy("month").agg(F.sum("n").alias("rows"), F.sum("v").alias("total")).select(
         "month", exact_mean("total", "rows").alias("avg_value")
     )
@@ -105,7 +109,7 @@ def monthly_activity_dashboard(
 
 def run_monthly_activity_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_activity_dashboard(
-        read_blocks(load_blocks_export(spark, data_dir)),
+        read_blocks(load_blocks_export(spark, data_dir), BLOCK_TIME_COUNT),
         read_transactions(load_transactions_export(spark, data_dir)),
         read_contracts(load_contracts_export(spark, data_dir)),
         read_scam_reports(load_scam_reports(spark, data_dir)),

@@ -4,6 +4,9 @@ Stored answers, quarantine and merge tables and streaming progress go under one
 shared root: ``chainfold.output.dir`` when the session sets it, else a folder inside
 the cluster's shared ``spark.checkpoint.dir``. Only when neither is set, as in a local
 run, a fresh local folder is created and also made the checkpoint directory.
+
+Everything under the root is namespaced by the library version, so tables and stream
+progress written in an older layout are never mixed into new ones.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from chainfold import __version__
+
 OUTPUT_CONF = "chainfold.output.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -23,8 +28,11 @@ def output_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     checkpoint = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext._conf.get(CHECKPOINT_CONF, None)
+    current = spark.sparkContext.getCheckpointDir()
     if checkpoint:
         root = f"{checkpoint.rstrip('/')}/chainfold"
+    elif current:
+        root = f"{current.rstrip('/')}/chainfold"
     else:
         local = tempfile.mkdtemp(prefix="chainfold-")
         spark.sparkContext.setCheckpointDir(f"{local}/checkpoints")
@@ -34,8 +42,8 @@ def output_root(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
-    """A path under :func:`output_root`."""
-    return "/".join([output_root(spark), *parts])
+    """A path under :func:`output_root`, inside this library version's namespace."""
+    return "/".join([output_root(spark), f"v{__version__}", *parts])
 
 
 def input_tag(data_dir: str) -> str:

@@ -32,6 +32,8 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Outputs of this test run go to a folder of its own.
+    session.conf.set("chainfold.output.dir", str(tmp_path_factory.mktemp("output")))
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
