@@ -132,10 +132,14 @@ def scam_grouping_sets(txs: DataFrame, reports: DataFrame) -> DataFrame:
     null means "all" while empty text is a real group. Columns: ``grouping, category,
     status, month, id, total_value``.
     """
-    rows = scam_value_rows(txs, reports)
+    return _grouping_sets(scam_value_rows(txs, reports), with_grand_total=False)
+
+
+def _grouping_sets(rows: DataFrame, with_grand_total: bool) -> DataFrame:
     keys = ("category", "status", "month", "id")
+    sets = [list(g) for g in GROUPINGS] + ([[]] if with_grand_total else [])
     name = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in keys])
-    return rows.groupingSets([list(g) for g in GROUPINGS], *keys).agg(
+    return rows.groupingSets(sets, *keys).agg(
         name.alias("grouping"), F.sum("value").cast(WEI).alias("total_value")
     ).select("grouping", *keys, "total_value")
 
@@ -148,19 +152,22 @@ def scam_rollup_totals_check(txs: DataFrame, reports: DataFrame) -> DataFrame:
     also when nothing joins (0 groups, total 0, consistent).
     """
     spark = txs.sparkSession
-    rows = scam_value_rows(txs, reports)
-    per = scam_grouping_sets(txs, reports).groupBy("grouping").agg(
+    # One pass computes the six groupings and, as the empty grouping (named ''), the
+    # exact total of all joined rows that each grouping is checked against.
+    sets = _grouping_sets(scam_value_rows(txs, reports), with_grand_total=True)
+    per = sets.groupBy("grouping").agg(
         F.count(F.lit(1)).alias("groups"), F.sum("total_value").cast(WEI).alias("total_value")
     )
-    overall = rows.agg(F.coalesce(F.sum("value"), F.lit(0)).cast(WEI)).scalar()
+    zero = F.lit(0).cast(WEI)
     names = spark.createDataFrame([(n,) for n in GROUPING_NAMES], "grouping string")
-    joined = names.join(F.broadcast(per), "grouping", "left")
-    total = F.coalesce(F.col("total_value"), F.lit(0).cast(WEI))
-    return joined.select(
+    grand = per.where(F.col("grouping") == "").select(F.col("total_value").alias("overall"))
+    checked = names.join(F.broadcast(per.where(F.col("grouping") != "")), "grouping", "left")
+    total = F.coalesce(F.col("total_value"), zero)
+    return checked.select(
         "grouping",
         F.coalesce(F.col("groups"), F.lit(0)).cast("bigint").alias("groups"),
         total.alias("total_value"),
-        (total == overall).alias("consistent"),
+        (total == F.coalesce(grand.scalar(), zero)).alias("consistent"),
     )
 
 
