@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from chainfold.functions import hex_bits, parse_integer, parse_seconds, parse_wei, parse_whole, utc_month
 
+# Made-up field texts, one per way the export writes (or garbles) a number.
 CASES = [
     # text, wei, whole, integer, seconds
     ("2.8574e+22", Decimal("28574000000000000000000"), None, None, None),
