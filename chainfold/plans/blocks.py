@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainfold.functions.hexbits import HASH_COLUMNS, hex_bits, payload_bits
+from chainfold.functions.time import utc_month
 from chainfold.operators.guards import BLOCK_SIZE, block_size_ok
 from chainfold.operators.topk import top_k
 from chainfold.sources.tables import load_blocks_export, read_blocks
@@ -67,3 +68,30 @@ def run_data_overhead_by_column(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_block_payload_bits(spark: SparkSession, data_dir: str) -> DataFrame:
     return block_payload_bits(load_blocks_export(spark, data_dir))
+
+
+def miner_monthly_size_share(blocks: DataFrame) -> DataFrame:
+    """Each miner's bytes per UTC month and its share of that month's bytes.
+
+    A block counts when its size reads and its timestamp is a plain integer. Columns:
+    ``month, miner, total_size, size_share`` (share as a double in [0, 1]). The month
+    totals are a second small aggregate joined back on month, so no task ever holds a
+    month's blocks.
+    """
+    counted = blocks.where(block_size_ok() & F.col("timestamp").isNotNull())
+    per = counted.groupBy(utc_month("timestamp").alias("month"), "miner").agg(F.sum("size").alias("total_size"))
+    months = per.groupBy("month").agg(F.sum("total_size").alias("month_size"))
+    return (
+        per.join(months, "month")
+        .select(
+            "month",
+            "miner",
+            "total_size",
+            F.when(F.col("month_size") != 0, F.col("total_size") / F.col("month_size")).alias("size_share"),
+        )
+        .orderBy("month", F.col("total_size").desc(), "miner")
+    )
+
+
+def run_miner_monthly_size_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return miner_monthly_size_share(read_blocks(load_blocks_export(spark, data_dir), ("size", "timestamp")))

@@ -232,3 +232,23 @@ def run_flatten_scam_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_read_scam_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_scam_reports(load_scam_reports(spark, data_dir))
+
+
+def scam_first_last_seen(txs: DataFrame, reports: DataFrame) -> DataFrame:
+    """For each scam report, the first and last UTC month its addresses received value,
+    and its total: ``id, first_month, last_month, months_active, total_value``.
+
+    Joined rows as the other scam answers; reports whose addresses received nothing
+    are absent.
+    """
+    rows = scam_value_rows(txs, reports)
+    return rows.groupBy("id").agg(
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+        F.count_distinct("month").alias("months_active"),
+        F.sum("value").cast(WEI).alias("total_value"),
+    )
+
+
+def run_scam_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scam_first_last_seen(*_tables(spark, data_dir))
