@@ -1,5 +1,5 @@
 -- Payload bits of the five hash columns of each block row.
-SELECT number, loaded_at, CAST(
+SELECT number, CAST(loaded_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS loaded_at, CAST(
     CASE WHEN logs_bloom IS NULL OR length(logs_bloom) = 0 THEN 0 ELSE (length(logs_bloom) - 2) * 4 END
   + CASE WHEN sha3_uncles IS NULL OR length(sha3_uncles) = 0 THEN 0 ELSE (length(sha3_uncles) - 2) * 4 END
   + CASE WHEN transactions_root IS NULL OR length(transactions_root) = 0 THEN 0 ELSE (length(transactions_root) - 2) * 4 END

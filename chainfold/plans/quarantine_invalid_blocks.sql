@@ -6,7 +6,7 @@ WITH b AS (
            CASE WHEN regexp_full_match(transaction_count, '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(trim(transaction_count) AS BIGINT) END AS transaction_count
     FROM chain_blocks
 )
-SELECT number, loaded_at,
+SELECT number, CAST(loaded_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS loaded_at,
        list_filter([CASE WHEN timestamp IS NULL THEN 'timestamp' END,
                     CASE WHEN transaction_count IS NULL THEN 'transaction_count' END,
                     CASE WHEN size IS NULL THEN 'size' END], lambda x: x IS NOT NULL) AS bad_fields

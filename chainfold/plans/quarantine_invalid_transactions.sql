@@ -18,7 +18,7 @@ WITH t0 AS (
            strftime(DATE '1970-01-01' + CAST(floor((CASE WHEN ts BETWEEN -62135596800 AND 253402300799 THEN ts END) / 86400) AS INTEGER), '%Y-%m') AS month
     FROM t0
 )
-SELECT hash, loaded_at,
+SELECT hash, CAST(loaded_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS loaded_at,
        list_filter([CASE WHEN value IS NULL THEN 'value' END,
                     CASE WHEN gas IS NULL THEN 'gas' END,
                     CASE WHEN gas_price IS NULL THEN 'gas_price' END,
