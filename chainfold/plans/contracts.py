@@ -19,6 +19,7 @@ from chainfold.functions.time import utc_month
 from chainfold.operators.guards import TX_VALUE, TX_VALUE_GAS_TIME, tx_value_gas_time_ok, tx_value_ok
 from chainfold.operators.joins import contract_copies, contract_transactions
 from chainfold.operators.topk import top_k
+from chainfold.session import output_root
 from chainfold.sources.tables import (
     load_contracts_export,
     load_transactions_export,
@@ -134,15 +135,32 @@ def top_contracts_with_gas(txs: DataFrame, contracts: DataFrame, k: int = 10) ->
     return top_with_gas_of_rollup(contract_monthly_rollup(txs, contracts), k)
 
 
+def _shared(per_contract: DataFrame) -> DataFrame:
+    """Store a per-contract aggregate once in the shared checkpoint folder.
+
+    Used where several branches read one aggregate: each branch prunes it to other
+    columns, so Catalyst could not share the exchange and would scan the transactions
+    once per branch. The stored table has one row per contract that received traffic.
+    """
+    output_root(per_contract.sparkSession)  # makes sure a checkpoint directory exists
+    return per_contract.checkpoint(eager=True)
+
+
 def top_contracts_gas_vs_overall(txs: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
     """:func:`top_contracts_with_gas` set against the mean gas of all contract traffic.
 
-    Columns: ``address, total_value, avg_gas, overall_avg_gas``. The overall mean is a
-    one-row scalar subquery, evaluated once and attached to the k rows.
+    Columns: ``address, total_value, avg_gas, overall_avg_gas``. The per-contract
+    totals are computed once; the top k and the overall mean (a one-row scalar
+    subquery attached to the k rows) both read them.
     """
-    rollup = contract_monthly_rollup(txs, contracts)
-    ranked = top_with_gas_of_rollup(rollup, k)
-    overall = _overall_gas(rollup).select(exact_mean("total_gas", "rows"))
+    per = _shared(_per_contract(contract_monthly_rollup(txs, contracts)))
+    ranked = top_k(
+        per.select("address", "total_value", exact_mean("total_gas", "rows").alias("avg_gas")),
+        "total_value",
+        "address",
+        k,
+    )
+    overall = per.agg(F.sum("total_gas").alias("g"), F.sum("rows").alias("n")).select(exact_mean("g", "n"))
     return ranked.withColumn("overall_avg_gas", overall.scalar()).orderBy(
         F.col("total_value").desc(), F.col("address").asc()
     )
@@ -187,13 +205,41 @@ def contract_consistency_check(txs: DataFrame, contracts: DataFrame, k: int = 10
     ratio (null when no row joins), and ``top_lists_equal``: whether the top-k by value
     alone and the top-k of the gas family list the same addresses in the same order.
     """
-    rollup = contract_monthly_rollup(txs, contracts)
-    o = _overall_gas(rollup).select(
-        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("joined_rows"),
-        F.coalesce(F.col("total_gas"), F.lit(0)).cast("bigint").alias("total_gas"),
+    # One pass: per recipient, the value sum of rows whose value reads, and the sums of
+    # rows whose value, gas, gas price and time all read.
+    all_ok = tx_value_gas_time_ok()
+    counted = txs.where(tx_value_ok() & F.col("to_address").isNotNull())
+    per_recipient = counted.groupBy(F.col("to_address").alias("address")).agg(
+        F.sum("value").alias("v1"),
+        F.count_if(all_ok).alias("n4"),
+        F.sum(F.when(all_ok, F.col("value"))).alias("v4"),
+        F.sum(F.when(all_ok, F.col("gas"))).alias("g4"),
+    )
+    m = F.col("copies")
+    per = _shared(
+        per_recipient.join(contract_copies(contracts), "address").select(
+            "address",
+            (F.col("v1") * m).cast(WEI).alias("value_total"),
+            (F.col("n4") * m).alias("rows"),
+            (F.col("v4") * m).cast(WEI).alias("gas_family_value"),
+            (F.col("g4") * m).alias("total_gas"),
+        )
+    )
+    o = per.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("joined_rows"),
+        F.coalesce(F.sum("total_gas"), F.lit(0)).cast("bigint").alias("total_gas"),
+    )
+    by_value = _ordered_addresses(
+        top_k(per.select("address", F.col("value_total").alias("total_value")), "total_value", "address", k)
+    )
+    with_gas = _ordered_addresses(
+        top_k(
+            per.where(F.col("rows") > 0).select("address", F.col("gas_family_value").alias("total_value")),
+            "total_value",
+            "address",
+            k,
+        )
     )
-    by_value = _ordered_addresses(top_contracts_by_value(txs, contracts, k))
-    with_gas = _ordered_addresses(top_with_gas_of_rollup(rollup, k).select("address", "total_value"))
     empty = F.array().cast("array<string>")
     lists_equal = F.coalesce(by_value.scalar(), empty) == F.coalesce(with_gas.scalar(), empty)
     return o.select(
