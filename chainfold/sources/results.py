@@ -35,6 +35,7 @@ def write_scams_csv(scams: DataFrame, path: str) -> None:
     CSV file with that one header line, so the list is written by all tasks in
     parallel. A field containing a comma, quote or line break is quoted, a quote inside
     it doubled; empty text is written as ``""`` so that it reads back as text, not null.
+    Leading and trailing spaces are kept (``'Scamming '`` is its own category).
     """
     (
         scams.select("address", "id", "category", "status")
@@ -42,6 +43,8 @@ def write_scams_csv(scams: DataFrame, path: str) -> None:
         .write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -55,6 +58,8 @@ def read_scams_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(SCAM_LIST_FILE)
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", True)
         .option("nullValue", _NO_NULL)
         .option("emptyValue", "")

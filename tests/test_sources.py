@@ -108,11 +108,21 @@ def test_scam_document_and_flat_list(spark, tmp_path):
     assert sorted(r.address for r in naive.collect()) == ["0xa", "0xa", "0xc"]
 
 
-def test_empty_labels_survive_the_csv(spark, tmp_path):
-    reports = export_frame(spark, SCAM_REPORTS, [dict(id="9", category=None, status="", addresses=["0xe"])])
+def test_empty_and_padded_labels_survive_the_csv(spark, tmp_path):
+    reports = export_frame(
+        spark,
+        SCAM_REPORTS,
+        [
+            dict(id="9", category=None, status="", addresses=["0xe"]),
+            dict(id="10", category="Scamming ", status=" Active", addresses=[" 0xf"]),
+        ],
+    )
     out = str(tmp_path / "csv")
     write_scams_csv(flatten_scam_reports(reports), out)
-    assert [tuple(r) for r in read_scams_csv(spark, out).collect()] == [("0xe", "9", "", "")]
+    assert sorted(tuple(r) for r in read_scams_csv(spark, out).collect()) == [
+        (" 0xf", "10", "Scamming ", " Active"),
+        ("0xe", "9", "", ""),
+    ]
 
 
 def test_stored_answer_keeps_every_digit(spark, tmp_path):
