@@ -7,7 +7,7 @@ listed in two scam reports counts in full each time. A semi-join would undercoun
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainfold.functions.time import utc_month
@@ -86,3 +86,41 @@ def scam_transactions(txs: DataFrame, scam_rows: DataFrame) -> DataFrame:
         s["category"],
         s["status"],
     )
+
+
+def contract_sums(
+    counted: DataFrame,
+    contracts: DataFrame,
+    keys: list[str],
+    measures: dict[str, Column],
+    max_rows: int | None = None,
+) -> DataFrame:
+    """Sums of ``measures`` over the contract join of ``counted``, per ``address`` and ``keys``.
+
+    A transaction counts once per exported row of its contract, so every measure is
+    summed with that copy count as weight. Two plans give the same numbers:
+
+    - the contract list has at most ``max_rows`` rows (checked with a bounded count):
+      the copy counts are broadcast and joined first, so transactions to ordinary
+      accounts are dropped in the scan stage and only contract traffic is aggregated;
+    - otherwise transactions are first reduced per (recipient, keys), which collapses
+      a hot recipient map-side, and the partial sums are joined to the copy counts.
+
+    ``keys`` name extra grouping columns of ``counted``; ``measures`` map output names
+    to columns of ``counted`` (``F.lit(1)`` counts rows).
+    """
+    copies = contract_copies(contracts)
+    limit = broadcast_max_rows(contracts) if max_rows is None else max_rows
+    recipients = counted.where(F.col("to_address").isNotNull())
+    if contracts.limit(limit + 1).count() <= limit:
+        small = F.broadcast(copies)
+        joined = recipients.join(small, recipients["to_address"] == small["address"])
+        return joined.groupBy(small["address"], *keys).agg(
+            *[F.sum(col * F.col("copies")).alias(name) for name, col in measures.items()]
+        )
+    per = recipients.groupBy(F.col("to_address").alias("address"), *keys).agg(
+        *[F.sum(col).alias(name) for name, col in measures.items()]
+    )
+    return per.join(copies, "address").select(
+        "address", *keys, *[(F.col(name) * F.col("copies")).alias(name) for name in measures]
+    )

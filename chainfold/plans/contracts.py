@@ -1,12 +1,14 @@
 """Contract traffic: value received, gas offered and gas price of contract-bound transactions.
 
-Plan shape. Transactions are first reduced to partial sums per recipient (and month)
-in the scan stage, so the hot contract that receives a tenth of all traffic leaves one
-row per task; only then are they joined to the contract list, reduced to a copy count
-per address. Multiplying the sums by the copy count gives exactly the answers of a
-row-level join in which a contract exported twice counts twice. Both join inputs are
-aggregates, so adaptive execution can broadcast the smaller at run time and no task
-ever holds a hot key's raw rows.
+Plan shape (``operators.joins.contract_sums``). The contract list is reduced to a copy
+count per address, and each transaction is weighted by its contract's copy count, which
+gives exactly the answers of a row-level join in which a contract exported twice counts
+twice. When a bounded count shows the contract list is small, the copy counts are
+broadcast and joined in the scan stage, so traffic to ordinary accounts never reaches a
+shuffle. Otherwise transactions are first reduced to partial sums per recipient (and
+month), so the hot contract that receives a tenth of all traffic leaves one row per
+task, and those sums are joined to the copy counts; both join inputs are aggregates and
+no task ever holds a hot key's raw rows.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from chainfold.functions.means import exact_mean
 from chainfold.functions.time import utc_month
 from chainfold.operators.guards import TX_VALUE, TX_VALUE_GAS_TIME, tx_value_gas_time_ok, tx_value_ok
-from chainfold.operators.joins import contract_copies, contract_transactions
+from chainfold.operators.joins import contract_copies, contract_sums, contract_transactions
 from chainfold.operators.topk import top_k
 from chainfold.session import output_root
 from chainfold.sources.tables import (
@@ -38,24 +40,20 @@ def contract_monthly_rollup(txs: DataFrame, contracts: DataFrame) -> DataFrame:
     total_value, total_gas, total_gas_price``. Summing over addresses gives the monthly
     contract answers; summing over months gives the per-contract totals.
     """
-    counted = txs.where(tx_value_gas_time_ok() & F.col("to_address").isNotNull())
-    per_recipient = counted.groupBy(
-        F.col("to_address").alias("address"), utc_month("block_timestamp").alias("month")
-    ).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("value").alias("v"),
-        F.sum("gas").alias("g"),
-        F.sum("gas_price").alias("p"),
+    counted = txs.where(tx_value_gas_time_ok()).withColumn("month", utc_month("block_timestamp"))
+    sums = contract_sums(
+        counted,
+        contracts,
+        ["month"],
+        {"n": F.lit(1).cast("bigint"), "v": F.col("value"), "g": F.col("gas"), "p": F.col("gas_price")},
     )
-    joined = per_recipient.join(contract_copies(contracts), "address")
-    m = F.col("copies")
-    return joined.select(
+    return sums.select(
         "address",
         "month",
-        (F.col("n") * m).alias("tx_rows"),
-        (F.col("v") * m).cast(WEI).alias("total_value"),
-        (F.col("g") * m).alias("total_gas"),
-        (F.col("p") * m).cast(WEI).alias("total_gas_price"),
+        F.col("n").alias("tx_rows"),
+        F.col("v").cast(WEI).alias("total_value"),
+        F.col("g").alias("total_gas"),
+        F.col("p").cast(WEI).alias("total_gas_price"),
     )
 
 
@@ -171,16 +169,10 @@ def contract_value_totals(txs: DataFrame, contracts: DataFrame) -> DataFrame:
 
     Columns: ``address, total_value, tx_rows``.
     """
-    counted = txs.where(tx_value_ok() & F.col("to_address").isNotNull())
-    per_recipient = counted.groupBy(F.col("to_address").alias("address")).agg(
-        F.sum("value").alias("v"), F.count(F.lit(1)).alias("n")
-    )
-    joined = per_recipient.join(contract_copies(contracts), "address")
-    return joined.select(
-        "address",
-        (F.col("v") * F.col("copies")).cast(WEI).alias("total_value"),
-        (F.col("n") * F.col("copies")).alias("tx_rows"),
+    sums = contract_sums(
+        txs.where(tx_value_ok()), contracts, [], {"v": F.col("value"), "n": F.lit(1).cast("bigint")}
     )
+    return sums.select("address", F.col("v").cast(WEI).alias("total_value"), F.col("n").alias("tx_rows"))
 
 
 def top_contracts_by_value(txs: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
@@ -208,21 +200,24 @@ def contract_consistency_check(txs: DataFrame, contracts: DataFrame, k: int = 10
     # One pass: per recipient, the value sum of rows whose value reads, and the sums of
     # rows whose value, gas, gas price and time all read.
     all_ok = tx_value_gas_time_ok()
-    counted = txs.where(tx_value_ok() & F.col("to_address").isNotNull())
-    per_recipient = counted.groupBy(F.col("to_address").alias("address")).agg(
-        F.sum("value").alias("v1"),
-        F.count_if(all_ok).alias("n4"),
-        F.sum(F.when(all_ok, F.col("value"))).alias("v4"),
-        F.sum(F.when(all_ok, F.col("gas"))).alias("g4"),
+    sums = contract_sums(
+        txs.where(tx_value_ok()),
+        contracts,
+        [],
+        {
+            "v1": F.col("value"),
+            "n4": F.when(all_ok, F.lit(1)).otherwise(F.lit(0)).cast("bigint"),
+            "v4": F.when(all_ok, F.col("value")),
+            "g4": F.when(all_ok, F.col("gas")),
+        },
     )
-    m = F.col("copies")
     per = _shared(
-        per_recipient.join(contract_copies(contracts), "address").select(
+        sums.select(
             "address",
-            (F.col("v1") * m).cast(WEI).alias("value_total"),
-            (F.col("n4") * m).alias("rows"),
-            (F.col("v4") * m).cast(WEI).alias("gas_family_value"),
-            (F.col("g4") * m).alias("total_gas"),
+            F.col("v1").cast(WEI).alias("value_total"),
+            F.col("n4").alias("rows"),
+            F.col("v4").cast(WEI).alias("gas_family_value"),
+            F.col("g4").alias("total_gas"),
         )
     )
     o = per.agg(
@@ -307,13 +302,8 @@ def approx_top_contracts_by_value(txs: DataFrame, contracts: DataFrame, k: int =
     addition, far below 1%) cannot reorder the top ten unless totals are within that
     margin of each other.
     """
-    counted = txs.where(tx_value_ok() & F.col("to_address").isNotNull())
-    per_recipient = counted.groupBy(F.col("to_address").alias("address")).agg(
-        F.sum(F.col("value").cast("double")).alias("v")
-    )
-    joined = per_recipient.join(contract_copies(contracts), "address")
-    totals = joined.select("address", (F.col("v") * F.col("copies")).alias("total_value"))
-    return top_k(totals, "total_value", "address", k)
+    sums = contract_sums(txs.where(tx_value_ok()), contracts, [], {"total_value": F.col("value").cast("double")})
+    return top_k(sums, "total_value", "address", k)
 
 
 # Relative rank error of the per-month quantile sketches: 1 / QUANTILE_ACCURACY.

@@ -65,10 +65,16 @@ def test_scan_prunes_columns_and_pushes_filters(tables):
     assert "input" not in read_schema and "from_address" not in read_schema
 
 
-def test_contract_join_reduces_before_joining(tables):
-    p = plan(contracts.contract_monthly_rollup(tables["txs"], tables["contracts"]))
-    # the transaction side reaches the join through an aggregate, never as raw rows
-    assert "HashAggregate" in p and ("SortMergeJoin" in p or "BroadcastHashJoin" in p)
+def test_contract_join_reduces_before_joining(spark, tables):
+    spark.conf.set("chainfold.broadcast.maxRows", "1")
+    try:
+        p = plan(contracts.contract_monthly_rollup(tables["txs"], tables["contracts"]))
+    finally:
+        spark.conf.unset("chainfold.broadcast.maxRows")
+    # beyond the broadcast bound the transactions reach the join through an aggregate
+    join_line = next(line for line in p.splitlines() if "Join" in line)
+    below_join = p.split(join_line, 1)[1]
+    assert "HashAggregate" in below_join
 
 
 def test_scam_rollups_and_gas_laws(tables):
@@ -185,3 +191,20 @@ def test_dashboard_agrees_with_each_answer(tables):
         assert dash[m].scam_value == v
     for m, v in contracts.monthly_contract_gas(t, c).collect():
         assert dash[m].contract_gas == v
+
+
+def test_both_contract_plans_give_the_same_answers(spark, tables):
+    t, c = tables["txs"], tables["contracts"]
+    small = contracts.contract_monthly_rollup(t, c)
+    assert "BroadcastHashJoin" in plan(small)
+    want = sorted(map(tuple, small.collect()))
+    top = [tuple(x) for x in contracts.top_contracts_by_value(t, c).collect()]
+    spark.conf.set("chainfold.broadcast.maxRows", "1")
+    try:
+        large = contracts.contract_monthly_rollup(t, c)
+        assert sorted(map(tuple, large.collect())) == want
+        assert [tuple(x) for x in contracts.top_contracts_by_value(t, c).collect()] == top
+        check = contracts.contract_consistency_check(t, c).collect()[0]
+        assert check.joined_rows == sum(r[2] for r in want)
+    finally:
+        spark.conf.unset("chainfold.broadcast.maxRows")
