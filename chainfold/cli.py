@@ -1,7 +1,7 @@
 """Run a job from the command line or ``spark-submit``.
 
     python -m chainfold contract_gas --input s3a://bucket/ledger --output s3a://bucket/answers
-    spark-submit --py-files chainfold.zip -m chainfold popular_scams --input ... --output ...
+    spark-submit --py-files chainfold.zip chainfold/__main__.py popular_scams --input ... --output ...
 
 ``--input`` holds the export tables: Parquet folders named ``chain_blocks.parquet``,
 ``chain_txs.parquet``, ``chain_contracts.parquet`` and ``scam_reports.parquet`` (the
