@@ -60,7 +60,7 @@ def test_upsert_matches_latest_row_on_real_tables(spark, odd, tmp_path):
 def _land(spark, data_dir, table, folder, slices):
     rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
     t = F.col("loaded_at").cast("double")
-    bounds = rows.select(t.alias("t")).approxQuantile("t", [i / slices for i in range(1, slices)], 0.0)
+    bounds = rows.select(t.alias("t")).approxQuantile("t", [i / slices for i in range(1, slices)], 0.001)
     tag = sum((F.when(t >= b, 1).otherwise(0) for b in bounds), F.lit(0))
     tagged = rows.withColumn("_slice", tag)
     for i in range(slices):
