@@ -38,18 +38,22 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def load_blocks_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The block export under ``data_dir`` in its declared layout (all fields as exported)."""
     return spark.read.schema(BLOCKS_EXPORT).parquet(table_path(data_dir, BLOCKS_TABLE))
 
 
 def load_transactions_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction export under ``data_dir`` in its declared layout."""
     return spark.read.schema(TRANSACTIONS_EXPORT).parquet(table_path(data_dir, TRANSACTIONS_TABLE))
 
 
 def load_contracts_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contract export under ``data_dir`` in its declared layout."""
     return spark.read.schema(CONTRACTS_EXPORT).parquet(table_path(data_dir, CONTRACTS_TABLE))
 
 
 def load_scam_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scam report table under ``data_dir``, one row per report, declared layout."""
     return spark.read.schema(SCAM_REPORTS).parquet(table_path(data_dir, SCAM_REPORTS_TABLE))
 
 
