@@ -23,15 +23,22 @@ def broadcast_max_rows(df: DataFrame) -> int:
     return int(conf) if conf else DEFAULT_BROADCAST_MAX_ROWS
 
 
+def fits_broadcast(lookup: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``lookup`` has at most ``max_rows`` rows (default ``chainfold.broadcast.maxRows``).
+
+    The count stops at ``max_rows + 1`` rows and runs over the lookup side only.
+    """
+    limit = broadcast_max_rows(lookup) if max_rows is None else max_rows
+    return lookup.limit(limit + 1).count() <= limit
+
+
 def checked_broadcast(lookup: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``broadcast(lookup)`` when it has at most ``max_rows`` rows, else ``lookup`` unchanged.
 
-    The count runs one small job over the lookup side only. Beyond the bound the join
-    stays a shuffle join, where adaptive execution splits a hot key across tasks.
+    Beyond the bound the join stays a shuffle join, where adaptive execution splits a
+    hot key across tasks.
     """
-    limit = broadcast_max_rows(lookup) if max_rows is None else max_rows
-    n = lookup.limit(limit + 1).count()
-    return F.broadcast(lookup) if n <= limit else lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup
 
 
 def contract_copies(contracts: DataFrame) -> DataFrame:
@@ -110,9 +117,8 @@ def contract_sums(
     to columns of ``counted`` (``F.lit(1)`` counts rows).
     """
     copies = contract_copies(contracts)
-    limit = broadcast_max_rows(contracts) if max_rows is None else max_rows
     recipients = counted.where(F.col("to_address").isNotNull())
-    if contracts.limit(limit + 1).count() <= limit:
+    if fits_broadcast(contracts, max_rows):
         small = F.broadcast(copies)
         joined = recipients.join(small, recipients["to_address"] == small["address"])
         return joined.groupBy(small["address"], *keys).agg(

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from chainfold.operators.flatten import flatten_scam_reports
 from chainfold.operators.guards import TX_VALUE_TIME, tx_value_time_ok
-from chainfold.operators.joins import scam_transactions
+from chainfold.functions.time import utc_month
+from chainfold.operators.joins import fits_broadcast, scam_transactions
 from chainfold.operators.topk import top_k
 from chainfold.sources.tables import (
     load_scam_reports,
@@ -41,10 +42,28 @@ GROUPING_NAMES = tuple(",".join(g) for g in GROUPINGS)
 
 
 def scam_value_rows(txs: DataFrame, reports: DataFrame) -> DataFrame:
-    """Joined rows of the scam answers: transactions whose value and time read, tagged
-    with every flattened report row listing their recipient."""
+    """Joined rows of the scam answers, ready to be summed: ``value, month, id,
+    category, status`` for transactions whose value and time read, once per flattened
+    report row listing their recipient.
+
+    A scam list within the broadcast bound is joined to each transaction in the scan
+    stage. A larger one is joined to transactions first reduced to one value sum per
+    (recipient, month), so a hot scam address collapses map-side and the shuffle carries
+    partial sums; every answer built on these rows sums values or reads months, which
+    both shapes give exactly.
+    """
     counted = txs.where(tx_value_time_ok())
-    return scam_transactions(counted, flatten_scam_reports(reports))
+    scam_rows = flatten_scam_reports(reports).select("address", "id", "category", "status")
+    if fits_broadcast(scam_rows):
+        return scam_transactions(counted, scam_rows).select("value", "month", "id", "category", "status")
+    per = (
+        counted.where(F.col("to_address").isNotNull())
+        .groupBy("to_address", utc_month("block_timestamp").alias("month"))
+        .agg(F.sum("value").alias("value"))
+    )
+    return per.join(scam_rows, per["to_address"] == scam_rows["address"]).select(
+        "value", "month", "id", "category", "status"
+    )
 
 
 def _sum_by(rows: DataFrame, *keys: str) -> DataFrame:

@@ -119,12 +119,22 @@ def test_answers_do_not_depend_on_partitioning(spark, tables):
 
 def test_broadcast_fallback_gives_the_same_answer(spark, tables):
     t, r = tables["txs"], tables["reports"]
-    want = sorted(map(tuple, scams.scam_value_by_category_month(t, r).collect()))
+    answers = (
+        scams.scam_value_by_category_month,
+        scams.scam_grouping_sets,
+        scams.scam_first_last_seen,
+        scams.top_scams_by_value,
+        scams.scam_rollup_totals_check,
+    )
+    want = [sorted(map(tuple, f(t, r).collect())) for f in answers]
     spark.conf.set("chainfold.broadcast.maxRows", "1")
     try:
         df = scams.scam_value_by_category_month(t, r)
-        assert "BroadcastExchange" not in plan(df) or "SortMergeJoin" not in plan(df)
-        assert sorted(map(tuple, df.collect())) == want
+        p = plan(df)
+        join_line = next(line for line in p.splitlines() if "Join" in line)
+        # beyond the bound, transactions reach the join already reduced per recipient
+        assert "HashAggregate" in p.split(join_line, 1)[1]
+        assert [sorted(map(tuple, f(t, r).collect())) for f in answers] == want
     finally:
         spark.conf.unset("chainfold.broadcast.maxRows")
 
