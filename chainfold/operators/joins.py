@@ -19,6 +19,7 @@ DEFAULT_BROADCAST_MAX_ROWS = 500_000
 
 
 def broadcast_max_rows(df: DataFrame) -> int:
+    """The session's broadcast bound in rows (``chainfold.broadcast.maxRows``)."""
     conf = df.sparkSession.conf.get("chainfold.broadcast.maxRows", None)
     return int(conf) if conf else DEFAULT_BROADCAST_MAX_ROWS
 
