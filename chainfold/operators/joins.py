@@ -102,8 +102,10 @@ def contract_sums(
     keys: list[str],
     measures: dict[str, Column],
     max_rows: int | None = None,
+    per_address: bool = True,
 ) -> DataFrame:
-    """Sums of ``measures`` over the contract join of ``counted``, per ``address`` and ``keys``.
+    """Sums of ``measures`` over the contract join of ``counted``, per ``address`` and ``keys``
+    (per ``keys`` alone when ``per_address`` is false).
 
     A transaction counts once per exported row of its contract, so every measure is
     summed with that copy count as weight. Two plans give the same numbers:
@@ -122,12 +124,16 @@ def contract_sums(
     if fits_broadcast(contracts, max_rows):
         small = F.broadcast(copies)
         joined = recipients.join(small, recipients["to_address"] == small["address"])
-        return joined.groupBy(small["address"], *keys).agg(
+        group = [small["address"], *keys] if per_address else keys
+        return joined.groupBy(*group).agg(
             *[F.sum(col * F.col("copies")).alias(name) for name, col in measures.items()]
         )
     per = recipients.groupBy(F.col("to_address").alias("address"), *keys).agg(
         *[F.sum(col).alias(name) for name, col in measures.items()]
     )
-    return per.join(copies, "address").select(
+    weighted = per.join(copies, "address").select(
         "address", *keys, *[(F.col(name) * F.col("copies")).alias(name) for name in measures]
     )
+    if per_address:
+        return weighted
+    return weighted.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures])

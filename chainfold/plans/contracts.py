@@ -32,31 +32,41 @@ from chainfold.sources.tables import (
 WEI = "decimal(38,0)"
 
 
-def contract_monthly_rollup(txs: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Contract traffic reduced once per contract address and UTC month.
-
-    Counts transactions whose value, gas, gas price and time all read, once per
-    contract row matching ``to_address`` exactly. Columns: ``address, month, tx_rows,
-    total_value, total_gas, total_gas_price``. Summing over addresses gives the monthly
-    contract answers; summing over months gives the per-contract totals.
-    """
-    counted = txs.where(tx_value_gas_time_ok()).withColumn("month", utc_month("block_timestamp"))
+def _gas_sums(txs: DataFrame, contracts: DataFrame, by_month: bool, per_address: bool) -> DataFrame:
+    """Joined-row count and exact value, gas and gas price sums of the gas family, per
+    address and/or month as asked, grouped straight to that key."""
+    counted = txs.where(tx_value_gas_time_ok())
+    keys = ["month"] if by_month else []
+    if by_month:
+        counted = counted.withColumn("month", utc_month("block_timestamp"))
     sums = contract_sums(
         counted,
         contracts,
-        ["month"],
+        keys,
         {"n": F.lit(1).cast("bigint"), "v": F.col("value"), "g": F.col("gas"), "p": F.col("gas_price")},
+        per_address=per_address,
     )
     return sums.select(
-        "address",
-        "month",
-        F.col("n").alias("tx_rows"),
+        *(["address"] if per_address else []),
+        *keys,
+        F.col("n").alias("rows"),
         F.col("v").cast(WEI).alias("total_value"),
         F.col("g").alias("total_gas"),
         F.col("p").cast(WEI).alias("total_gas_price"),
     )
 
 
+def contract_monthly_rollup(txs: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Contract traffic reduced once per contract address and UTC month.
+
+    Counts transactions whose value, gas, gas price and time all read, once per
+    contract row matching ``to_address`` exactly. Columns: ``address, month, tx_rows,
+    total_value, total_gas, total_gas_price``. Summing over addresses gives the monthly
+    contract answers; summing over months gives the per-contract totals.
+    """
+    return _gas_sums(txs, contracts, by_month=True, per_address=True).withColumnRenamed("rows", "tx_rows")
+
+
 def _monthly(rollup: DataFrame) -> DataFrame:
     return rollup.groupBy("month").agg(
         F.sum("tx_rows").alias("rows"),
@@ -68,19 +78,19 @@ def _monthly(rollup: DataFrame) -> DataFrame:
 
 def monthly_contract_gas_price(txs: DataFrame, contracts: DataFrame) -> DataFrame:
     """Unweighted mean gas price of contract-bound transactions per month: ``month, avg_gas_price``."""
-    m = _monthly(contract_monthly_rollup(txs, contracts))
+    m = _gas_sums(txs, contracts, by_month=True, per_address=False)
     return m.select("month", exact_mean("total_gas_price", "rows").alias("avg_gas_price")).orderBy("month")
 
 
 def monthly_contract_gas(txs: DataFrame, contracts: DataFrame) -> DataFrame:
     """Total gas offered by contract-bound transactions per month: ``month, total_gas``."""
-    m = _monthly(contract_monthly_rollup(txs, contracts))
+    m = _gas_sums(txs, contracts, by_month=True, per_address=False)
     return m.select("month", "total_gas").orderBy("month")
 
 
 def monthly_contract_value(txs: DataFrame, contracts: DataFrame) -> DataFrame:
     """Value sent to contracts per month, largest first then month: ``month, total_value``."""
-    m = _monthly(contract_monthly_rollup(txs, contracts))
+    m = _gas_sums(txs, contracts, by_month=True, per_address=False)
     return m.select("month", "total_value").orderBy(F.col("total_value").desc(), F.col("month").asc())
 
 
@@ -101,7 +111,8 @@ def average_contract_gas(txs: DataFrame, contracts: DataFrame) -> DataFrame:
 
     One row, or none when no transaction reaches a contract.
     """
-    return average_gas_of_rollup(contract_monthly_rollup(txs, contracts))
+    o = _gas_sums(txs, contracts, by_month=False, per_address=False)
+    return o.where(F.col("rows") > 0).select(exact_mean("total_gas", "rows").alias("avg_gas"))
 
 
 def average_gas_of_rollup(rollup: DataFrame) -> DataFrame:
@@ -130,7 +141,9 @@ def top_contracts_with_gas(txs: DataFrame, contracts: DataFrame, k: int = 10) ->
 
     Columns: ``address, total_value, avg_gas``; ties by address ascending.
     """
-    return top_with_gas_of_rollup(contract_monthly_rollup(txs, contracts), k)
+    per = _gas_sums(txs, contracts, by_month=False, per_address=True)
+    ranked = per.select("address", "total_value", exact_mean("total_gas", "rows").alias("avg_gas"))
+    return top_k(ranked, "total_value", "address", k)
 
 
 def _shared(per_contract: DataFrame) -> DataFrame:
@@ -151,7 +164,7 @@ def top_contracts_gas_vs_overall(txs: DataFrame, contracts: DataFrame, k: int =
     totals are computed once; the top k and the overall mean (a one-row scalar
     subquery attached to the k rows) both read them.
     """
-    per = _shared(_per_contract(contract_monthly_rollup(txs, contracts)))
+    per = _shared(_gas_sums(txs, contracts, by_month=False, per_address=True))
     ranked = top_k(
         per.select("address", "total_value", exact_mean("total_gas", "rows").alias("avg_gas")),
         "total_value",
