@@ -1,4 +1,5 @@
-"""Hot keys: a third of all transactions go to one contract and a third to one scam address.
+"""Hot keys: a third of all transactions go to one contract and a third to one scam
+address; one block number and one miner hold a third of all block rows.
 
 The answers stay exact, and the transaction side is reduced map-side before any
 shuffle, so the hot key never reaches one task as raw rows. All rows are made up.
@@ -6,12 +7,14 @@ shuffle, so the hot key never reaches one task as raw rows. All rows are made up
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from chainfold.plans import contracts, scams
+from chainfold.operators.merge import latest_by_key
+from chainfold.plans import blocks, contracts, exports, scams
 from chainfold.sources.layouts import CONTRACTS_EXPORT, SCAM_REPORTS
 from chainfold.sources.tables import read_contracts, read_scam_reports, read_transactions
 from tests.fixtures import T1, export_frame
@@ -76,3 +79,26 @@ def test_transactions_are_reduced_before_the_first_shuffle(skewed):
         below_first_exchange = plan.split("Exchange")[-1]
         assert "HashAggregate" in below_first_exchange or "BroadcastHashJoin" in plan
         assert "partial_sum" in plan
+
+
+def test_one_block_number_in_a_third_of_all_rows(spark):
+    n = 9_000
+    ids = spark.range(n).repartition(9)
+    hot = F.col("id") % 3 == 0
+    raw = ids.select(
+        F.when(hot, F.lit(-1)).otherwise(F.col("id")).cast("bigint").alias("number"),
+        F.lit("0x" + "ab" * 32).alias("hash"),
+        F.when(hot, F.lit("0xpool")).otherwise(F.concat(F.lit("0xm"), (F.col("id") % 40).cast("string"))).alias("miner"),
+        F.lit("100").alias("size"),
+        F.lit(str(T1)).alias("timestamp"),
+        F.lit("1").alias("transaction_count"),
+        F.lit("").alias("logs_bloom"),
+        (F.lit(dt.datetime(2019, 1, 1)) + F.make_interval(secs=F.col("id").cast("int"))).alias("loaded_at"),
+    )
+    rep = {r.row_key: r for r in exports.repeated_rows(raw, "number", "chain_blocks").collect()}
+    assert rep["-1"].copies == n // 3 and rep["-1"].versions == n // 3
+    latest = latest_by_key(raw, "number").where("number = -1").collect()
+    assert len(latest) == 1 and latest[0].loaded_at == dt.datetime(2019, 1, 1) + dt.timedelta(seconds=n - 3)
+    typed = raw.select("number", "miner", F.col("size").cast("bigint").alias("size"))
+    top = blocks.top_miners_by_size(typed, k=1).collect()
+    assert top[0].miner == "0xpool" and top[0].total_size == 100 * (n // 3)
