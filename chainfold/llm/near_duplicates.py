@@ -9,6 +9,7 @@ families, within which all pairs are verified in blocks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -16,9 +17,11 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from chainfold.llm.components import connected_components
 from chainfold.llm.texts import map_rows, read_table
+from chainfold.operators.joins import checked_broadcast
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SHIFT = np.uint64(31)
@@ -35,8 +38,9 @@ class ShingleSketcher:
 
     width: int
     percent: int
+    common: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
     growth: float = 1.5
-    kept_words: int = 500_000
+    kept_words: int = 200_000
     known: dict[bytes, int] = field(default_factory=dict)
 
     def shingles(self, text: str | None) -> np.ndarray:
@@ -66,23 +70,42 @@ class ShingleSketcher:
             size -= 1
         return size
 
-    def sketch(self, shingles: np.ndarray) -> list[np.ndarray]:
-        """Join keys of a set: its sketch words in every band that holds a possible larger partner."""
+    def sketch(self, shingles: np.ndarray) -> np.ndarray:
+        """Join keys of a set: its sketch words in every band that holds a possible larger partner.
+
+        Shingles that many texts hold are left out, which changes no bound, so that a passage alone brings
+        no texts together. Sets that consist of such shingles to a large part are sketched with them; the
+        two kinds overlap so far that similar sets always have one in common.
+        """
+        if not len(shingles):
+            return np.empty(0, np.int64)
+        rare = shingles[~np.isin(shingles, self.common)] if len(self.common) else shingles
+        share, shared = len(rare) / len(shingles), self.percent / (100 + self.percent)
+        enough = 1 - shared + (0.5 - shared) * 100 / self.percent
         found = []
         for band in range(self.band(len(shingles)), self.band(len(shingles) * 100 // self.percent) + 1):
-            unshared = (100 - self.percent) * 2 * self.largest(band) // (100 + self.percent)
-            spare = unshared // 16
-            words = unshared + 1 + spare
-            place = (_mix(shingles + MIX) >> np.uint64(11)) % np.uint64(words)
-            order = np.argsort(place, kind="stable")
-            used, starts = np.unique(place[order], return_index=True)
-            parity = np.bitwise_xor.reduceat(shingles[order], starts)
-            if words - len(used) > spare:
-                # Equal words might all be empty ones here, so those are keys as well.
-                used = np.concatenate((used, np.setdiff1d(np.arange(words, dtype=np.uint64), used)))
-                parity = np.concatenate((parity, np.zeros(words - len(parity), np.uint64)))
-            found.append(_mix(parity + _mix(used + np.uint64(band << 32))))
-        return found
+            if share >= 0.5:
+                found.append(self._words(rare, len(shingles), band, 0))
+            if share <= enough and len(rare) < len(shingles):
+                found.append(self._words(shingles, len(shingles), band, 1))
+        return np.concatenate(found).view(np.int64)
+
+    def _words(self, shingles: np.ndarray, size: int, band: int, kind: int) -> np.ndarray:
+        """Hashes of the sketch words of a band; the empty ones only if no other need be equal."""
+        largest = self.largest(band)
+        unshared = (100 - self.percent) * 2 * largest // (100 + self.percent)
+        words = unshared + 1 + unshared // 8
+        place = (_mix(shingles + MIX) >> np.uint64(11)) % np.uint64(words)
+        order = np.argsort(place, kind="stable")
+        used, starts = np.unique(place[order], return_index=True)
+        parity = np.bitwise_xor.reduceat(shingles[order], starts)
+        # No partner is larger than this, so no more words than ``differing`` can change.
+        partner = min(largest, size * 100 // self.percent)
+        differing = (100 - self.percent) * (size + partner) // (100 + self.percent)
+        if len(used) <= differing:
+            empty = np.setdiff1d(np.arange(words, dtype=np.uint64), used)
+            used, parity = np.concatenate((used, empty)), np.concatenate((parity, np.zeros(len(empty), np.uint64)))
+        return _mix(parity + _mix(used + np.uint64(band << 33 | kind << 32)))
 
 
 SKETCHED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("text_class", pa.int64()), ("keys", pa.list_(pa.int64()))])
@@ -93,23 +116,74 @@ def _set_hash(shingles: np.ndarray) -> int | None:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2**63 if len(shingles) else None
 
 
+def common_shingles(documents: DataFrame, width: int, percent: int, sample_texts: int = 12_000, least: int = 4, most: int = 100_000) -> np.ndarray:
+    """Up to ``most`` shingles that ``least`` texts of a sample hold. They only steer the search for pairs."""
+    sample = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_texts).withColumnRenamed("doc_id", "chosen")
+
+    def rows(columns: dict[str, list]) -> dict[str, list]:
+        sketcher = ShingleSketcher(width, percent)
+        return {"shingle": np.concatenate([sketcher.shingles(text) for text in columns["text"]]).view(np.int64)}
+
+    found = map_rows(documents.join(F.broadcast(sample), F.col("doc_id") == F.col("chosen")), rows, pa.schema([("shingle", pa.int64())]))
+    counted = found.groupBy("shingle").count().where(F.col("count") >= least).orderBy(F.desc("count"), "shingle").limit(most)
+    return np.sort(np.array([row["shingle"] for row in counted.collect()], np.int64).view(np.uint64))
+
+
 def _sketch_texts(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    common = common_shingles(documents, width, percent)
     state: dict[str, ShingleSketcher] = {}
 
     def rows(columns: dict[str, list]) -> dict[str, list]:
-        sketcher = state.setdefault("sketcher", ShingleSketcher(width, percent))
+        sketcher = state.setdefault("sketcher", ShingleSketcher(width, percent, common))
         sets = [sketcher.shingles(text) for text in columns["text"]]
         return {
             "doc_id": columns["doc_id"],
             "n_shingles": [len(s) for s in sets],
             "text_class": [_set_hash(s) for s in sets],
-            "keys": [np.concatenate(sketcher.sketch(s)).view(np.int64) if len(s) else [] for s in sets],
+            "keys": [sketcher.sketch(s) for s in sets],
         }
 
     return map_rows(documents, rows, SKETCHED)
 
 
-def shared_sizes(sets: list[np.ndarray], columns: int = 20_000) -> np.ndarray:
+RUNS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("key", pa.int64())])
+
+
+def _link_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In rows sorted by key, link every document to the first of its run; mark the task's first and last run."""
+    last_key = head = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        ids, keys = (batch[name].to_numpy() for name in ("doc_id", "key"))
+        starts = np.concatenate(([True], keys[1:] != keys[:-1]))
+        heads = ids[np.maximum.accumulate(np.where(starts, np.arange(len(ids)), 0))]
+        if last_key is None:
+            yield pa.RecordBatch.from_pydict({"a": ids[:1], "b": ids[:1], "key": keys[:1]}, schema=RUNS)
+        elif keys[0] == last_key:
+            heads[keys == last_key] = head
+        last_key, head = keys[-1], heads[-1]
+        met = heads != ids
+        yield pa.RecordBatch.from_pydict({"a": ids[met], "b": heads[met], "key": pa.nulls(int(met.sum()), pa.int64())}, schema=RUNS)
+    if last_key is not None:
+        yield pa.RecordBatch.from_pydict({"a": [head], "b": [head], "key": [last_key]}, schema=RUNS)
+
+
+def _meetings(keys: DataFrame) -> DataFrame:
+    """Links that connect all documents with a common key.
+
+    The rows are sorted once across the cluster, by key and document, so a key that most documents have
+    is spread over as many tasks as it fills. Where a run goes on in another task, both ends are linked.
+    """
+    parts = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = keys.repartitionByRange(parts, "key", "doc_id").sortWithinPartitions("key", "doc_id")
+    met = ordered.mapInArrow(_link_runs, from_arrow_schema(RUNS)).distinct().checkpoint()
+    ends = met.where("key is not null")
+    across = ends.join(ends.groupBy("key").agg(F.min("a").alias("least")), "key").select("a", F.col("least").alias("b"))
+    return met.where("key is null").select("a", "b").unionByName(across).where("a != b")
+
+
+def shared_sizes(sets: list[np.ndarray], columns: int = 5_000) -> np.ndarray:
     """Intersection sizes of all pairs of sets, from products of membership matrices of bounded width."""
     owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     _, place, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -156,33 +230,30 @@ def link_texts(documents: DataFrame, width: int = 5, percent: int = 80, block: i
     sketched = _sketch_texts(documents, width, percent).checkpoint()
     first = sketched.where("text_class is not null").groupBy("text_class").agg(F.min("doc_id").alias("first_id"))
 
-    keys = sketched.where("text_class is not null").select("text_class", F.explode("keys").alias("key"))
-    heads = keys.groupBy("key").agg(F.min("text_class").alias("head"), F.max("text_class").alias("last")).where("head < last").select("key", "head")
-    met = keys.join(heads, "key").where("text_class != head").select(F.col("text_class").alias("a"), F.col("head").alias("b"))
-    families = connected_components(met).withColumnRenamed("node", "text_class").withColumnRenamed("component", "family")
+    keys = sketched.where("text_class is not null and doc_id is not null").select("doc_id", F.explode("keys").alias("key"))
+    met = _meetings(keys)
+    families = connected_components(met).select(F.col("node").alias("first_id"), F.col("component").alias("family")).join(first, "first_id").checkpoint()
 
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    own = F.pmod(F.hash("text_class"), F.col("blocks"))
-    placed = families.join(sizes, "family").join(first, "text_class").where("first_id is not null").withColumn("own", own)
+    placed = families.join(sizes, "family").withColumn("own", F.pmod(F.hash("text_class"), F.col("blocks")))
     seats = placed.select("first_id", "text_class", "family", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     seats = seats.select("first_id", "text_class", "family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
     def verify(table: pa.Table) -> pa.Table:
         sketcher = ShingleSketcher(width, percent)
-        sets = {}
+        found = {}
         for doc_id, kind, text in zip(*(table[name].to_pylist() for name in ("first_id", "text_class", "text")), strict=True):
             shingles = sketcher.shingles(text)
             if _set_hash(shingles) == kind:
-                sets[doc_id] = shingles
-        ids = sorted(sets)
-        links = []
+                found[doc_id, kind] = shingles
+        ids, sets, links = [doc_id for doc_id, _ in found], list(found.values()), []
         if len(ids) > 1:
-            shared = shared_sizes([sets[i] for i in ids])
-            lengths = np.array([len(sets[i]) for i in ids])
+            shared = shared_sizes(sets)
+            lengths = np.array([len(s) for s in sets])
             links = _trees(100 * shared >= percent * (lengths[:, None] + lengths - shared))
         return pa.table({"a": pa.array([ids[a] for a, _ in links], pa.int64()), "b": pa.array([ids[b] for _, b in links], pa.int64())})
 
-    texts = documents.join(seats, documents.doc_id == seats.first_id).select("first_id", "text_class", "text", "family", "low", "high")
+    texts = documents.join(checked_broadcast(seats), F.col("doc_id") == F.col("first_id")).select("first_id", "text_class", "text", "family", "low", "high")
     links = texts.groupBy("family", "low", "high").applyInArrow(verify, "a bigint, b bigint")
     linked = connected_components(links).withColumnRenamed("node", "first_id")
     classes = first.join(linked, "first_id", "left").select("text_class", F.coalesce("component", "first_id").alias("component_id"))
@@ -197,7 +268,7 @@ def keep_one_of_each_group(documents: DataFrame, width: int = 5, percent: int =
     components = link_texts(documents, width, percent).checkpoint()
     repeated = components.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     gone = components.where("component_id != doc_id").select("doc_id")
-    kept = documents.join(gone.unionByName(repeated), "doc_id", "left_anti")
+    kept = documents.join(checked_broadcast(gone.unionByName(repeated)), "doc_id", "left_anti")
     if repeated.isEmpty():
         return kept.select(documents.columns)
     again = documents.join(repeated, "doc_id", "left_semi").join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"])
