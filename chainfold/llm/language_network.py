@@ -77,7 +77,7 @@ class LanguageNetwork:
     bias: np.ndarray
     known: dict[str, int] = field(default_factory=dict)
     scores: np.ndarray | None = None
-    kept_words: int = 600_000
+    kept_words: int = 250_000
 
     def weights(self) -> list[np.ndarray]:
         return [self.forward.inputs, self.forward.states, self.backward.inputs, self.backward.states, self.output, self.bias]
