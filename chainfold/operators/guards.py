@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chainfold.functions.time import has_month
+
 
 def all_present(*names: str) -> Column:
     """True when every named column is non-null."""
@@ -41,7 +43,7 @@ RULES = (
 
 
 def block_time_count_ok() -> Column:
-    return all_present(*BLOCK_TIME_COUNT)
+    return all_present(*BLOCK_TIME_COUNT) & has_month("timestamp")
 
 
 def block_size_ok() -> Column:

@@ -96,6 +96,17 @@ def scam_transactions(txs: DataFrame, scam_rows: DataFrame) -> DataFrame:
     )
 
 
+def late_sum(value: Column) -> Column:
+    """A sum that keeps an overflow to itself, for rows of which a later join drops most; read it with :func:`settled`."""
+    return F.struct(F.try_sum(value).alias("total"), F.count(value).alias("summed"))
+
+
+def settled(name: str) -> Column:
+    """Total of a :func:`late_sum`, or an error where it passed the range of its type."""
+    lost = F.col(name)["total"].isNull() & (F.col(name)["summed"] > 0)
+    return F.when(lost, F.raise_error(F.lit(f"the sum of {name} is out of range"))).otherwise(F.col(name)["total"])
+
+
 def contract_sums(
     counted: DataFrame,
     contracts: DataFrame,
@@ -129,10 +140,10 @@ def contract_sums(
             *[F.sum(col * F.col("copies")).alias(name) for name, col in measures.items()]
         )
     per = recipients.groupBy(F.col("to_address").alias("address"), *keys).agg(
-        *[F.sum(col).alias(name) for name, col in measures.items()]
+        *[late_sum(col).alias(name) for name, col in measures.items()]
     )
     weighted = per.join(copies, "address").select(
-        "address", *keys, *[(F.col(name) * F.col("copies")).alias(name) for name in measures]
+        "address", *keys, *[(settled(name) * F.col("copies")).alias(name) for name in measures]
     )
     if per_address:
         return weighted

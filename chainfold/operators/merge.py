@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 
 def latest_by_key(rows: DataFrame, key: str, order: str = "loaded_at") -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order`` (rows equal in both are identical)."""
+    """One row per ``key``: the row with the greatest ``order``, null being the least (rows equal in both are identical)."""
     others = [c for c in rows.columns if c != key]
-    latest = F.max_by(F.struct(*others), F.col(order))
+    latest = F.max_by(F.struct(*others), F.struct(order))
     return rows.groupBy(key).agg(latest.alias("_row")).select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
@@ -29,4 +29,4 @@ def row_fingerprint(columns: list[str]) -> Column:
     equal with null equal to null, up to SHA-256 collisions. Comparing fingerprints
     instead of whole rows keeps wide rows out of the shuffle.
     """
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}), 256)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainfold.functions.hexbits import HASH_COLUMNS, hex_bits, payload_bits
-from chainfold.functions.time import utc_month
+from chainfold.functions.time import has_month, utc_month
 from chainfold.operators.guards import BLOCK_SIZE, block_size_ok
 from chainfold.operators.topk import top_k
 from chainfold.sources.tables import load_blocks_export, read_blocks
@@ -78,7 +78,7 @@ def miner_monthly_size_share(blocks: DataFrame) -> DataFrame:
     totals are a second small aggregate joined back on month, so no task ever holds a
     month's blocks.
     """
-    counted = blocks.where(block_size_ok() & F.col("timestamp").isNotNull())
+    counted = blocks.where(block_size_ok() & has_month("timestamp"))
     per = counted.groupBy(utc_month("timestamp").alias("month"), "miner").agg(F.sum("size").alias("total_size"))
     months = per.groupBy("month").agg(F.sum("total_size").alias("month_size"))
     return (

@@ -18,7 +18,7 @@ from chainfold.functions.means import exact_mean
 from chainfold.functions.time import utc_month
 from chainfold.operators.flatten import flatten_scam_reports
 from chainfold.operators.guards import BLOCK_TIME_COUNT, tx_value_time_ok
-from chainfold.operators.joins import checked_broadcast, contract_copies
+from chainfold.operators.joins import checked_broadcast, contract_copies, late_sum, settled
 from chainfold.plans.activity import monthly_transaction_count
 from chainfold.session import output_root
 from chainfold.sources.tables import (
@@ -46,11 +46,11 @@ def recipient_month_sums(txs: DataFrame) -> DataFrame:
         .groupBy("to_address", utc_month("block_timestamp").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.sum("value").alias("v"),
+            late_sum(F.col("value")).alias("v"),
             F.count_if(gas_ok).alias("n4"),
-            F.sum(F.when(gas_ok, F.col("value"))).alias("v4"),
-            F.sum(F.when(gas_ok, F.col("gas"))).alias("g4"),
-            F.sum(F.when(gas_ok, F.col("gas_price"))).alias("p4"),
+            late_sum(F.when(gas_ok, F.col("value"))).alias("v4"),
+            late_sum(F.when(gas_ok, F.col("gas"))).alias("g4"),
+            late_sum(F.when(gas_ok, F.col("gas_price"))).alias("p4"),
         )
     )
 
@@ -62,7 +62,7 @@ def monthly_activity_dashboard(
     contract_gas, contract_value, scam_value``; null where a month lacks that answer."""
     output_root(txs.sparkSession)  # makes sure a checkpoint directory exists
     per = recipient_month_sums(txs).checkpoint(eager=True)
-    mean_value = per.groupBy("month").agg(F.sum("n").alias("rows"), F.sum("v").alias("total")).select(
+    mean_value = per.groupBy("month").agg(F.sum("n").alias("rows"), F.sum(settled("v")).alias("total")).select(
         "month", exact_mean("total", "rows").alias("avg_value")
     )
     copies = contract_copies(contracts)
@@ -72,9 +72,9 @@ def monthly_activity_dashboard(
         .groupBy("month")
         .agg(
             F.sum(F.col("n4") * F.col("copies")).alias("rows"),
-            F.sum(F.col("p4") * F.col("copies")).cast(WEI).alias("price"),
-            F.sum(F.col("g4") * F.col("copies")).alias("contract_gas"),
-            F.sum(F.col("v4") * F.col("copies")).cast(WEI).alias("contract_value"),
+            F.sum(settled("p4") * F.col("copies")).cast(WEI).alias("price"),
+            F.sum(settled("g4") * F.col("copies")).alias("contract_gas"),
+            F.sum(settled("v4") * F.col("copies")).cast(WEI).alias("contract_value"),
         )
         .select(
             "month",
@@ -87,7 +87,7 @@ def monthly_activity_dashboard(
     scam = (
         per.join(scam_rows, per["to_address"] == scam_rows["address"])
         .groupBy("month")
-        .agg(F.sum("v").cast(WEI).alias("scam_value"))
+        .agg(F.sum(settled("v")).cast(WEI).alias("scam_value"))
     )
     counts = monthly_transaction_count(blocks)
     return (

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from chainfold.operators.flatten import flatten_scam_reports
 from chainfold.operators.guards import TX_VALUE_TIME, tx_value_time_ok
 from chainfold.functions.time import utc_month
-from chainfold.operators.joins import fits_broadcast, scam_transactions
+from chainfold.operators.joins import fits_broadcast, late_sum, scam_transactions, settled
 from chainfold.operators.topk import top_k
 from chainfold.sources.tables import (
     load_scam_reports,
@@ -59,10 +59,10 @@ def scam_value_rows(txs: DataFrame, reports: DataFrame) -> DataFrame:
     per = (
         counted.where(F.col("to_address").isNotNull())
         .groupBy("to_address", utc_month("block_timestamp").alias("month"))
-        .agg(F.sum("value").alias("value"))
+        .agg(late_sum(F.col("value")).alias("value"))
     )
     return per.join(scam_rows, per["to_address"] == scam_rows["address"]).select(
-        "value", "month", "id", "category", "status"
+        settled("value").alias("value"), "month", "id", "category", "status"
     )
 
 

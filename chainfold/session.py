@@ -26,6 +26,8 @@ def output_root(spark: SparkSession) -> str:
     """The shared folder that jobs write under (see module docstring)."""
     configured = spark.conf.get(OUTPUT_CONF, None)
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(f"{configured.rstrip('/')}/checkpoints")
         return configured.rstrip("/")
     checkpoint = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext._conf.get(CHECKPOINT_CONF, None)
     current = spark.sparkContext.getCheckpointDir()
@@ -33,6 +35,8 @@ def output_root(spark: SparkSession) -> str:
         root = f"{checkpoint.rstrip('/')}/chainfold"
     elif current:
         root = f"{current.rstrip('/')}/chainfold"
+    elif not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {OUTPUT_CONF} or {CHECKPOINT_CONF} to a folder that all executors share")
     else:
         local = tempfile.mkdtemp(prefix="chainfold-")
         spark.sparkContext.setCheckpointDir(f"{local}/checkpoints")

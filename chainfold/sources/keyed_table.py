@@ -1,64 +1,27 @@
-"""A Parquet table keyed by one column, merged in place by latest landing.
+"""A Parquet table keyed by one column, in which the latest landing of a key wins.
 
-The table is partitioned by a bucket of the key. A merge reads only the buckets the
-new rows touch (the bucket list is bounded by the bucket count, so it is broadcast
-and prunes the scan), keeps the latest row per key over old and new rows, stores
-that result in the checkpoint directory to cut it loose from the table it was read
-from, and overwrites just those buckets. Rows are never lost to a stop: a merge that
-dies is rerun with the same rows and, being idempotent, leaves the same table.
+A merge appends its rows and touches no others, so its cost follows the new rows, and a merge that
+stops half-way can lose nothing: run again with the same rows it leaves the same table. Readers take
+the latest row per key. ``compact_keyed`` writes such a table anew where many merges have piled up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from chainfold.operators.merge import latest_by_key
-from chainfold.session import output_root
-from chainfold.sources.files import path_exists
 
-BUCKET = "key_bucket"
 
-
-def number_bucket(key: str, width: int = 1_000_000) -> Column:
-    """Bucket of a numeric key: consecutive ranges of ``width`` numbers."""
-    return F.floor(F.col(key) / width).cast("bigint")
-
-
-def hex_bucket(key: str, digits: int = 1) -> Column:
-    """Bucket of a ``0x`` hex key: its first ``digits`` hex digits, lower-cased."""
-    return F.lower(F.substring(F.col(key), 3, digits))
+def upsert_latest(updates: DataFrame, path: str, key: str, order: str = "loaded_at") -> None:
+    """Merge ``updates`` into the table at ``path``: newer landings replace older ones per key."""
+    latest_by_key(updates, key, order).write.mode("append").parquet(path)
 
 
-def upsert_latest(
-    spark: SparkSession,
-    updates: DataFrame,
-    path: str,
-    key: str,
-    bucket: Column,
-    order: str = "loaded_at",
-) -> None:
-    """Merge ``updates`` into the table at ``path``: newer landings replace older ones per key."""
-    output_root(spark)  # makes sure a checkpoint directory exists
-    new = updates.withColumn(BUCKET, bucket)
-    # Bucket folders appear only when a write commits, so an existing folder holds
-    # committed rows (a dynamic overwrite leaves no marker at the table root).
-    if path_exists(spark, path):
-        touched = new.select(BUCKET).distinct()
-        # The declared schema keeps bucket names as text ("04" must not become 4).
-        old = spark.read.schema(new.schema).parquet(path).join(F.broadcast(touched), BUCKET, "left_semi")
-        combined = old.select(*new.columns).unionByName(new)
-    else:
-        combined = new
-    merged = latest_by_key(combined, key, order).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+def read_keyed(spark: SparkSession, path: str, key: str, order: str = "loaded_at") -> DataFrame:
+    """The merged table: one row per key."""
+    return latest_by_key(spark.read.parquet(path), key, order)
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    """The merged table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+def compact_keyed(spark: SparkSession, path: str, target: str, key: str, order: str = "loaded_at") -> None:
+    """Write the merged table to the new folder ``target``; the table at ``path`` stays as it is."""
+    read_keyed(spark, path, key, order).write.mode("error").parquet(target)

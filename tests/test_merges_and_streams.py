@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chainfold.operators.merge import latest_by_key
 from chainfold.plans import activity, contracts, exports, scams
-from chainfold.sources.keyed_table import number_bucket, read_keyed, upsert_latest
+from chainfold.sources.keyed_table import compact_keyed, read_keyed, upsert_latest
 from chainfold.sources.layouts import BLOCKS_EXPORT, TRANSACTIONS_EXPORT
 from chainfold.sources.tables import load_transactions_export, read_contracts, read_scam_reports, read_transactions
 from chainfold.sources.tables import load_blocks_export, load_contracts_export, load_scam_reports, read_blocks
@@ -36,27 +36,50 @@ def test_upsert_is_order_free_and_idempotent(spark, tmp_path):
     path = str(tmp_path / "blocks_by_number")
     for i in range(0, len(shuffled), 17):
         batch = export_frame(spark, BLOCKS_EXPORT, shuffled[i : i + 17]).select(*exports.BLOCK_MERGE_COLUMNS)
-        upsert_latest(spark, batch, path, "number", number_bucket("number"))
-    table = read_keyed(spark, path).select(*exports.BLOCK_MERGE_COLUMNS)
+        upsert_latest(batch, path, "number")
+    table = read_keyed(spark, path, "number").select(*exports.BLOCK_MERGE_COLUMNS)
     assert sorted(tuple(r) for r in table.collect()) == want
-    upsert_latest(spark, full, path, "number", number_bucket("number"))
-    got = sorted(tuple(r) for r in read_keyed(spark, path).select(*exports.BLOCK_MERGE_COLUMNS).collect())
+    upsert_latest(full, path, "number")
+    got = sorted(tuple(r) for r in read_keyed(spark, path, "number").select(*exports.BLOCK_MERGE_COLUMNS).collect())
     assert got == want
-    assert [r.size for r in read_keyed(spark, path).where("number = 50000").collect()] == ["101"]
+    assert [r.size for r in read_keyed(spark, path, "number").where("number = 50000").collect()] == ["101"]
 
 
 def test_upsert_matches_latest_row_on_real_tables(spark, odd, tmp_path):
     blocks_export = load_blocks_export(spark, odd)
     path = str(tmp_path / "merged")
     first, second = blocks_export.randomSplit([0.5, 0.5], seed=3)
-    exports.merge_blocks(spark, second, path)
-    exports.merge_blocks(spark, first, path)
-    exports.merge_blocks(spark, second, path)
-    got = read_keyed(spark, path).select(*exports.BLOCK_MERGE_COLUMNS)
+    exports.merge_blocks(second, path)
+    exports.merge_blocks(first, path)
+    exports.merge_blocks(second, path)
+    got = read_keyed(spark, path, "number").select(*exports.BLOCK_MERGE_COLUMNS)
     want = exports.latest_blocks(blocks_export)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_upsert_keeps_short_keys_null_landings_and_empty_batches(spark, tmp_path):
+    path = str(tmp_path / "short")
+    rows = spark.createDataFrame([("0x", "a", None), ("1", "b", None)], "hash string, value string, loaded_at timestamp")
+    upsert_latest(rows.limit(0), path, "hash")
+    assert read_keyed(spark, path, "hash").count() == 0
+    for key in ("0x", "1"):
+        upsert_latest(rows.where(F.col("hash") == key), path, "hash")
+    compact_keyed(spark, path, str(tmp_path / "compact"), "hash")
+    for folder in (path, str(tmp_path / "compact")):
+        assert sorted(map(tuple, read_keyed(spark, folder, "hash").collect())) == [("0x", "a", None), ("1", "b", None)]
+
+
+def test_rows_less_than_a_millisecond_apart_are_two_versions(spark):
+    rows = spark.sql("select 'k' as hash, timestamp'2019-01-01 00:00:00.0001' as loaded_at union all select 'k', timestamp'2019-01-01 00:00:00.0009'")
+    assert [(r.copies, r.versions) for r in exports.repeated_rows(rows, "hash", "t").collect()] == [(2, 2)]
+
+
+def test_times_past_year_9999_have_no_month(spark):
+    rows = [block(1, "0xa", "1", str(t), "5") for t in (1438387200, 1438387200000, 99999999999999999)]
+    typed = read_blocks(export_frame(spark, BLOCKS_EXPORT, rows))
+    assert [tuple(r) for r in activity.monthly_transaction_count(typed).collect()] == [("2015-08", 5)]
+
+
 def _land(spark, data_dir, table, folder, slices):
     rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
     t = F.col("loaded_at").cast("double")

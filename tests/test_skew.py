@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from chainfold.operators.merge import latest_by_key
 from chainfold.plans import blocks, contracts, exports, scams
-from chainfold.sources.layouts import CONTRACTS_EXPORT, SCAM_REPORTS
+from chainfold.sources.layouts import CONTRACTS_EXPORT, SCAM_REPORTS, TRANSACTIONS_EXPORT
 from chainfold.sources.tables import read_contracts, read_scam_reports, read_transactions
-from tests.fixtures import T1, export_frame
+from tests.fixtures import T1, export_frame, tx
 
 ROWS = 30_000
 
@@ -102,3 +102,18 @@ def test_one_block_number_in_a_third_of_all_rows(spark):
     typed = raw.select("number", "miner", F.col("size").cast("bigint").alias("size"))
     top = blocks.top_miners_by_size(typed, k=1).collect()
     assert top[0].miner == "0xpool" and top[0].total_size == 100 * (n // 3)
+
+
+@pytest.mark.parametrize("max_rows", ["1", "500000"])
+def test_sums_out_of_range_matter_only_for_listed_recipients(spark, max_rows):
+    huge, wei = str(9 * 10**18), "9" * 38
+    rows = [tx("0xplain", wei, huge, "1", str(T1), f"0x{i}") for i in range(2)] + [tx("0xc", "5", "7", "1", str(T1), "0x9")]
+    txs = read_transactions(export_frame(spark, TRANSACTIONS_EXPORT, rows))
+    listed = read_contracts(export_frame(spark, CONTRACTS_EXPORT, [dict(address=a) for a in ("0xc", "0xd")]))
+    reports = [dict(id="1", category="Phishing", status="Active", addresses=["0xc", "0xd"])]
+    spark.conf.set("chainfold.broadcast.maxRows", max_rows)
+    try:
+        assert [r[1] for r in contracts.monthly_contract_gas(txs, listed).collect()] == [7]
+        assert [int(r[1]) for r in scams.scam_value_by_category(txs, read_scam_reports(export_frame(spark, SCAM_REPORTS, reports))).collect()] == [5]
+    finally:
+        spark.conf.unset("chainfold.broadcast.maxRows")
