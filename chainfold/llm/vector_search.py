@@ -90,7 +90,8 @@ def _cutoffs(row: dict, k: int) -> np.ndarray:
 def _entries(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query id, vector id and score of the pairs that reach their query's cutoff."""
     q_ids, q, ids, v, lists = _lists(row)
-    cutoff = np.frombuffer(row["cutoffs"], np.int64)[:, None]
+    known, cutoffs = (np.frombuffer(row[name], np.int64) for name in ("cut_ids", "cutoffs"))
+    cutoff = cutoffs[np.searchsorted(known, q_ids)][:, None]
     enough = -(-cutoff // 2)
     sufficient = (lists[0] >= enough) | (lists[1] >= enough)
     at, to = np.nonzero(sufficient & (ids[None, :] != q_ids[:, None]))
@@ -131,19 +132,19 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, block_rows: int
     def cut(columns: dict[str, list]) -> dict[str, list]:
         row = {name: values[0] for name, values in columns.items()}
         found = _cutoffs(row, k)
-        return {"block": [row["block"]] * len(found), "place": range(len(found)), "cutoff": found}
+        return {"block": [row["block"]] * len(found), "query_id": np.frombuffer(row["q_ids"], np.int64), "cutoff": found}
 
     def collect(columns: dict[str, list]) -> dict[str, list]:
         return dict(zip(("query_id", "vec_id", "score"), _entries({name: values[0] for name, values in columns.items()}), strict=True))
 
     met = seated.join(asked.select("*", seats), ["block", "seat"])
-    cutoffs = map_rows(met, cut, _longs("block", "place", "cutoff"), 1).groupBy("block", "place").agg(F.max("cutoff").alias("cutoff"))
+    cutoffs = map_rows(met, cut, _longs("block", "query_id", "cutoff"), 1).groupBy("block", "query_id").agg(F.max("cutoff").alias("cutoff"))
 
     def pack_cutoffs(table: pa.Table) -> pa.Table:
-        ordered = table.sort_by("place")
-        return pa.table({"block": [table["block"][0].as_py()], "cutoffs": [ordered["cutoff"].to_numpy().astype(np.int64).tobytes()]})
+        ordered = table.sort_by("query_id")
+        return pa.table({"block": [table["block"][0].as_py()]} | {name: [ordered[part].to_numpy().astype(np.int64).tobytes()] for name, part in (("cut_ids", "query_id"), ("cutoffs", "cutoff"))})
 
-    bounded = asked.join(cutoffs.groupBy("block").applyInArrow(pack_cutoffs, "block bigint, cutoffs binary"), "block")
+    bounded = asked.join(cutoffs.groupBy("block").applyInArrow(pack_cutoffs, "block bigint, cut_ids binary, cutoffs binary"), "block")
     found = map_rows(seated.join(bounded.select("*", seats), ["block", "seat"]), collect, _longs("query_id", "vec_id", "score"), 1)
     once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -183,6 +183,8 @@ def test_top_scores_equal_sql(spark):
     rows = [(i, [float(x) for x in rng.integers(-3, 4, 6) / 8]) for i in range(160)] + [(200, None), (250, [1.0, None]), (300, [float("nan")] * 6)]
     vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
     found = sorted(map(tuple, vector_search.top_scores(vectors, F.col("vec_id") % 50 == 0, block_rows=16).collect()))
+    dealt = vector_search.top_scores(vectors.repartition(7), F.col("vec_id") % 2 == 0, block_rows=16, query_rows=20)
+    assert dealt.count() == 5 * 80
     with duckdb.connect() as db:
         db.execute("create table embeddings (vec_id bigint, embedding float[])")
         db.executemany("insert into embeddings values (?, ?)", rows)
