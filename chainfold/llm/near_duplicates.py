@@ -34,7 +34,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ShingleSketcher:
-    """Shingle sets and sketch words for sets that share ``percent`` of their union."""
+    """Shingle sets and sketch words for sets that share ``percent`` of their union. ``common`` is sorted."""
 
     width: int
     percent: int
@@ -79,7 +79,10 @@ class ShingleSketcher:
         """
         if not len(shingles):
             return np.empty(0, np.int64)
-        rare = shingles[~np.isin(shingles, self.common)] if len(self.common) else shingles
+        rare = shingles
+        if len(self.common):
+            place = np.searchsorted(self.common, shingles).clip(max=len(self.common) - 1)
+            rare = shingles[self.common[place] != shingles]
         share, shared = len(rare) / len(shingles), self.percent / (100 + self.percent)
         enough = 1 - shared + (0.5 - shared) * 100 / self.percent
         found = []
