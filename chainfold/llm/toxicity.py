@@ -1,14 +1,18 @@
 """Toxicity scores from the nearest labelled texts by exact TF-IDF cosine.
 
-Terms are word beginnings whose presence goes with the label. The examples lie in an inverted index cut
-into blocks, with the largest weight of every term in every block. These bound the cosine of a whole
-block, so a search reads blocks from the highest bound down and stops when no block can still matter.
+Every word beginning of every sampled example counts, weighted by its rarity and by how far its presence
+goes with the label. So ordinary words hardly matter, while an insult seen in a few examples still does.
+The rows of common terms lie in one dense matrix, which a slice of texts is multiplied with at once; the
+others lie in an inverted index.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +23,8 @@ from chainfold.llm.texts import fold, labelled_sample, map_rows, read_table
 
 LETTERS = re.compile(r"[^\W\d_]+")
 PREFIXES = (4, 5, 6, 8, 12)
+#: More than single precision can lose in a cosine.
+SLACK = 1e-4
 
 
 def terms_of(word: str) -> set[str]:
@@ -26,131 +32,147 @@ def terms_of(word: str) -> set[str]:
     return {word[:n] for n in PREFIXES if len(word) >= n} | {word + "$"}
 
 
+class TermCounter:
+    """Counts a text's indexed terms; remembers the terms of words."""
+
+    def __init__(self, terms: dict[str, int], kept_words: int = 250_000) -> None:
+        self.terms, self.kept_words = terms, kept_words
+        self.known: dict[str, tuple[int, ...]] = {}
+
+    def count(self, text: str | None) -> dict[int, int]:
+        words = Counter(LETTERS.findall(text.lower())) if text else {}
+        if len(self.known) + len(words) > self.kept_words:
+            self.known.clear()
+        counts: dict[int, int] = {}
+        for word, count in words.items():
+            places = self.known.get(word)
+            if places is None:
+                places = self.known[word] = tuple(place for place in map(self.terms.get, terms_of(word)) if place is not None)
+            for place in places:
+                counts[place] = counts.get(place, 0) + count
+        return counts
+
+
 @dataclass
 class ExampleIndex:
-    """Labelled vectors (unit length) over ``terms`` in blocks of an inverted index."""
+    """Labelled vectors (unit length) over ``terms``, one a line.
+
+    The examples with a term are ``held[starts[term]:starts[term + 1]]``, with their weights at the same
+    places. What can be derived from these is made where it is first used, so little is sent to workers.
+    """
 
-    terms: dict[str, int]
-    rarity: np.ndarray
+    terms: str
+    factors: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
-    postings: list[dict[int, tuple[np.ndarray, np.ndarray]]]
-    bounds: np.ndarray
+    starts: np.ndarray
+    held: np.ndarray
+    weights: np.ndarray
+    common: float
     base_rate: float
-    block: int
+
+    @cached_property
+    def counter(self) -> TermCounter:
+        return TermCounter({term: i for i, term in enumerate(self.terms.split("\n"))})
+
+    @cached_property
+    def rows(self) -> np.ndarray:
+        """Row of each common term in the dense matrix, -1 for the others."""
+        frequent = np.diff(self.starts) > self.common * len(self.ids)
+        return np.where(frequent, frequent.cumsum() - 1, -1)
+
+    @cached_property
+    def dense(self) -> np.ndarray:
+        """Weights of the common terms (rows) in all examples (columns)."""
+        terms = np.flatnonzero(self.rows >= 0)
+        matrix = np.zeros((len(terms), len(self.ids)), np.float32)
+        for row, term in zip(matrix, terms, strict=True):
+            at = slice(self.starts[term], self.starts[term + 1])
+            row[self.held[at]] = self.weights[at]
+        return matrix
 
     def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Terms and TF-IDF weights of one text, of unit length."""
+        """Terms in order and their weights in one text, of unit length."""
         places = np.fromiter(counts, np.int64, len(counts))
-        weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.rarity[places]
+        order = places.argsort()
+        places = places[order]
+        weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts))[order])) * self.factors[places]
         return places, weights / (np.sqrt((weights**2).sum()) or 1.0)
 
+    def nearest_of(self, texts: list[dict[int, int]], k: int) -> list[list[tuple[float, int]]]:
+        """For each text the ``k`` examples of highest cosine above 0 as (cosine, place), ties to the earlier place."""
+        vectors = [self.vector(counts) for counts in texts]
+        asked = np.zeros((len(texts), len(self.dense)), np.float32)
+        for text, (places, weights) in enumerate(vectors):
+            common = self.rows[places] >= 0
+            asked[text, self.rows[places[common]]] = weights[common]
+        return [self._best(*vector, near, k) for vector, near in zip(vectors, asked @ self.dense, strict=True)]
+
+    def _best(self, places: np.ndarray, weights: np.ndarray, near: np.ndarray, k: int) -> list[tuple[float, int]]:
+        """The nearest examples, given the common terms' part of the cosines in single precision."""
+        common = self.rows[places] >= 0
+        rare = places[~common]
+        lengths = self.starts[rare + 1] - self.starts[rare]
+        at = np.repeat(self.starts[rare] - lengths.cumsum() + lengths, lengths) + np.arange(lengths.sum())
+        cosines = np.bincount(self.held[at], np.repeat(weights[~common], lengths) * self.weights[at], len(self.ids))
+        rough = cosines + near
+        least = np.partition(rough, -k)[-k] - SLACK if len(rough) > k else 0.0
+        chosen = np.flatnonzero((rough >= least) & (rough > 0))
+        exact = cosines[chosen] + (weights[common, None] * self.dense[np.ix_(self.rows[places[common]], chosen)]).sum(axis=0)
+        return [(float(exact[i]), int(chosen[i])) for i in np.argsort(-exact, kind="stable")[:k]]
+
     def nearest(self, counts: dict[int, int], k: int) -> list[tuple[float, int]]:
-        """The ``k`` examples of highest cosine above 0 as (cosine, place), ties to the earlier place."""
-        if not counts:
-            return []
-        places, weights = self.vector(counts)
-        limits = weights @ self.bounds[places]
-        best: list[tuple[float, int]] = []
-        for number in np.argsort(-limits, kind="stable"):
-            if limits[number] <= 0 or len(best) == k and limits[number] < best[-1][0] - 1e-12:
-                break
-            cosines = np.zeros(self.block)
-            for term, weight in zip(places.tolist(), weights, strict=True):
-                if term in self.postings[number]:
-                    at, values = self.postings[number][term]
-                    cosines[at] += weight * values
-            found = np.flatnonzero(cosines > 0)
-            best = sorted([*best, *((float(cosines[i]), int(number) * self.block + int(i)) for i in found)], key=lambda x: (-x[0], x[1]))[:k]
-        return best
-
-
-def build_index(terms: list[str], examples: list[tuple[int, int, dict[int, int]]], block: int = 64) -> ExampleIndex:
-    """Index of (id, label, counts by term place). Examples without a term only set the base rate."""
-    held = np.zeros(len(terms))
-    for _, _, counts in examples:
-        held[list(counts)] += 1
-    rarity = np.log((1 + len(examples)) / (1 + held)) + 1
-    with_terms = [x for x in examples if x[2]]
-    plain = [label for _, label, counts in examples if not counts]
-    blocks = -(-len(with_terms) // block)
-    index = ExampleIndex(
-        {term: i for i, term in enumerate(terms)}, rarity, np.array([x[0] for x in with_terms], np.int64), np.array([x[1] for x in with_terms], float), [], np.zeros((len(terms), blocks)), (sum(plain) + 0.5) / (len(plain) + 10), block
-    )
-    for number in range(blocks):
-        lists: dict[int, list[tuple[int, float]]] = {}
-        for at, (_, _, counts) in enumerate(with_terms[number * block : (number + 1) * block]):
-            for term, weight in zip(*index.vector(counts), strict=True):
-                lists.setdefault(int(term), []).append((at, weight))
-        index.postings.append({term: (np.array([at for at, _ in rows]), np.array([w for _, w in rows])) for term, rows in lists.items()})
-        for term, rows in lists.items():
-            index.bounds[term, number] = max(w for _, w in rows)
-    return index
+        """The nearest examples of one text."""
+        return self.nearest_of([counts], k)[0]
 
 
-class TermCounter:
-    """Counts a text's indexed terms; remembers which words have any."""
+def association(toxic: np.ndarray, held: np.ndarray, all_toxic: float, size: int) -> np.ndarray:
+    """Log-likelihood ratio of terms in ``held`` texts, ``toxic`` of them toxic, against terms that ignore the label."""
 
-    def __init__(self, terms: dict[str, int], kept_words: int = 500_000) -> None:
-        self.terms, self.kept_words = terms, kept_words
-        self.known: dict[str, tuple[int, ...]] = {}
+    def part(seen: np.ndarray, whole: float) -> np.ndarray:
+        expected = np.maximum(whole * held / max(size, 1), 1e-300)
+        missing = np.maximum(whole - expected, 1e-300)
+        return seen * np.log(np.maximum(seen, 1e-300) / expected) + (whole - seen) * np.log(np.maximum(whole - seen, 1e-300) / missing)
 
-    def count(self, text: str | None) -> dict[int, int]:
-        words = LETTERS.findall(text.lower()) if text else []
-        distinct = set(words)
-        if len(self.known) + len(distinct) > self.kept_words:
-            self.known.clear()
-        for word in distinct.difference(self.known):
-            self.known[word] = tuple(sorted(self.terms[term] for term in terms_of(word) if term in self.terms))
-        counts: dict[int, int] = {}
-        for word in distinct:
-            for term in self.known[word]:
-                counts[term] = counts.get(term, 0) + words.count(word)
-        return dict(sorted(counts.items()))
+    return np.maximum(2 * (part(toxic, all_toxic) + part(held - toxic, size - all_toxic)), 0.0)
 
 
-def choose_terms(sample: DataFrame, most: int, least_texts: int = 5, least_score: float = 30.0, least_share: float = 0.7) -> list[str]:
-    """Up to ``most`` terms whose presence tells the labels apart best, by the log-likelihood ratio.
+def build_index(terms: list[str], examples: Iterable[tuple[int, int, dict[int, int]]], common: float = 0.05) -> ExampleIndex:
+    """Index of (id, label, counts by term place). Examples without a term only set the base rate.
 
-    At least ``least_share`` of the texts with a term are toxic.
+    Terms in more than the share ``common`` of the examples get a row of the dense matrix.
     """
-    schema = pa.schema([("term", pa.string()), ("toxic", pa.int64()), ("clean", pa.int64())])
-
-    def rows(columns: dict[str, list]) -> dict[str, list]:
-        seen: dict[str, list[int]] = {"": [0, 0]}
-        for label, text in zip(columns["label"], columns["text"], strict=True):
-            seen[""][label != 1] += 1
-            for term in set().union(*map(terms_of, set(LETTERS.findall((text or "").lower())))):
-                seen.setdefault(term, [0, 0])[label != 1] += 1
-        return {"term": list(seen), "toxic": [a for a, _ in seen.values()], "clean": [b for _, b in seen.values()]}
-
-    counts = map_rows(sample, rows, schema).groupBy("term").agg(F.sum("toxic").alias("a"), F.sum("clean").alias("b")).where(F.col("a") + F.col("b") >= least_texts)
-    totals = counts.where("term = ''").select(F.col("a").alias("toxic"), F.col("b").alias("clean"))
-    share = (F.col("a") + F.col("b")) / (F.col("toxic") + F.col("clean"))
-
-    def part(seen: str, whole: str) -> F.Column:
-        hit, miss = F.col(seen), F.col(whole) - F.col(seen)
-        return F.when(hit > 0, hit * F.log(hit / (F.col(whole) * share))).otherwise(0.0) + F.when(miss > 0, miss * F.log(miss / (F.col(whole) * (1 - share)))).otherwise(0.0)
-
-    scored = counts.where("term != ''").join(F.broadcast(totals)).withColumn("score", 2 * (part("a", "toxic") + part("b", "clean")))
-    lifted = F.col("a") >= least_share * (F.col("a") + F.col("b"))
-    return [row["term"] for row in scored.where(lifted & (F.col("score") >= least_score)).orderBy(F.desc("score"), "term").limit(most).collect()]
-
-
-def learn_examples(documents: DataFrame, labels: DataFrame, sample_rows: int = 10_000, most_terms: int = 500) -> ExampleIndex:
-    """Index of at most ``sample_rows`` labelled texts over at most ``most_terms`` terms."""
+    ids, labels, plain, vectors = [], [], [], []
+    held, toxic = np.zeros(len(terms), np.int64), np.zeros(len(terms), np.int64)
+    for doc_id, label, found in examples:
+        if not found:
+            plain.append(label)
+            continue
+        ids.append(doc_id)
+        labels.append(label)
+        places = np.fromiter(found, np.int32, len(found))
+        vectors.append((places, np.fromiter(found.values(), np.float32, len(found))))
+        held[places] += 1
+        toxic[places] += label
+    # A term that ignores the label keeps a small weight, so texts of such terms have neighbours too.
+    factors = (np.log((1 + len(ids)) / (1 + held)) + 1) * np.sqrt(association(toxic, held, sum(labels), len(ids)) + 0.01)
+    starts = np.concatenate(([0], held.cumsum()))
+    owners, weights, free = np.empty(starts[-1], np.int32), np.empty(starts[-1], np.float32), starts[:-1].copy()
+    for number, (places, counts) in enumerate(vectors):
+        found = (1 + np.log(counts)) * factors[places]
+        at = free[places]
+        owners[at], weights[at] = number, found / np.sqrt((found**2).sum())
+        free[places] += 1
+    return ExampleIndex("\n".join(terms), factors, np.array(ids, np.int64), np.array(labels, float), starts, owners, weights, common, (sum(plain) + 0.5) / (len(plain) + 10))
+
+
+def learn_examples(documents: DataFrame, labels: DataFrame, sample_rows: int = 10_000) -> ExampleIndex:
+    """Index of at most ``sample_rows`` labelled texts over all their terms."""
     sample = labelled_sample(documents, labels, "toxic", sample_rows).where("label in (0, 1)")
-    terms = choose_terms(sample, most_terms)
-    places = {term: i for i, term in enumerate(terms)}
-    schema = pa.schema([("doc_id", pa.int64()), ("label", pa.int64()), ("terms", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64()))])
-
-    def rows(columns: dict[str, list]) -> dict[str, list]:
-        counter = TermCounter(places)
-        found = [counter.count(text) for text in columns["text"]]
-        return {"doc_id": columns["doc_id"], "label": columns["label"], "terms": [list(c) for c in found], "counts": [list(c.values()) for c in found]}
-
-    examples = map_rows(sample.withColumn("label", F.col("label").cast("bigint")), rows, schema).collect()
-    return build_index(terms, sorted(((x["doc_id"], x["label"], dict(zip(x["terms"], x["counts"], strict=True))) for x in examples), key=lambda x: x[:2]))
+    examples = sorted(((x["doc_id"], int(x["label"]), x["text"] or "") for x in sample.collect()))
+    terms = sorted({term for word in {word for _, _, text in examples for word in LETTERS.findall(text.lower())} for term in terms_of(word)})
+    counter = TermCounter({term: i for i, term in enumerate(terms)}, 100_000)
+    return build_index(terms, ((doc_id, label, counter.count(text)) for doc_id, label, text in examples))
 
 
 def vote(index: ExampleIndex, near: list[tuple[float, int]]) -> float:
@@ -162,16 +184,17 @@ def vote(index: ExampleIndex, near: list[tuple[float, int]]) -> float:
 def score_toxicity(documents: DataFrame, index: ExampleIndex, neighbours: int = 7) -> DataFrame:
     """doc_id, score (0 to 1) and evidence (ids of the nearest examples) of every whole text.
 
-    Texts without any indexed term, null and empty ones among them, are near no example and get the rate
-    of toxic examples that have no term either. Repeated rows get the same score; columns other than
+    Texts that share no term with any example, null and empty ones among them, are near none and get the
+    rate of toxic examples without letters. Repeated rows get the same score; columns other than
     doc_id and text are ignored.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("score", pa.float64()), ("evidence", pa.list_(pa.int64()))])
-    state: dict[str, TermCounter] = {}
+    # Workers load a broadcast index once and keep it for their next tasks.
+    shared = documents.sparkSession.sparkContext.broadcast(index)
 
     def rows(columns: dict[str, list]) -> dict[str, list]:
-        counter = state.setdefault("counter", TermCounter(index.terms))
-        near = [index.nearest(counter.count(text), neighbours) for text in columns["text"]]
+        index = shared.value
+        near = index.nearest_of([index.counter.count(text) for text in columns["text"]], neighbours)
         return {"doc_id": columns["doc_id"], "score": [vote(index, found) for found in near], "evidence": [index.ids[[place for _, place in found]].tolist() for found in near]}
 
     return map_rows(documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), rows, schema)

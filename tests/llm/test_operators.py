@@ -80,10 +80,21 @@ def test_toxicity_finds_held_out_texts(labelled_docs, labels, odd_docs):
     assert toxicity.score_toxicity(odd_docs, index).count() == odd_docs.count()
 
 
+def test_toxicity_finds_insults_of_few_examples(spark):
+    """A made-up insult in 3 of 300 examples, as in a language with few texts."""
+    rows = [(i, prose(i, 30) + (" zwirbeldok" if i in (7, 77, 177, 400, 401) else " blorkface" if i % 10 == 0 else ""), "en", "x") for i in range(420)]
+    labels = spark.createDataFrame([(i, int(i % 10 == 0 or i in (7, 77, 177))) for i in range(300)], "doc_id bigint, toxic int")
+    docs = spark.createDataFrame(rows, TEXTS)
+    found = {row.doc_id: row for row in toxicity.score_toxicity(docs, toxicity.learn_examples(docs, labels)).where("doc_id >= 300").collect()}
+    assert {7, 77, 177} <= set(found[401].evidence)
+    assert all((row.score >= 0.3) == (i % 10 == 0 or i == 401) for i, row in found.items())
+    assert all(row.evidence for row in found.values())
+
+
 def test_nearest_examples_equal_a_full_scan():
     rng = random.Random(4)
     examples = [(i, i % 2, {t: rng.randint(1, 4) for t in rng.sample(range(12), rng.randint(1, 5))}) for i in range(300)]
-    index = toxicity.build_index([str(t) for t in range(12)], examples, block=16)
+    index = toxicity.build_index([str(t) for t in range(12)], examples, common=0.25)
     for _ in range(40):
         counts = {t: rng.randint(1, 3) for t in rng.sample(range(12), 3)}
         query = dict(zip(*index.vector(counts), strict=True))
