@@ -75,16 +75,22 @@ def _card(text: str, key: bytes) -> str | None:
 
 
 def _date(text: str, key: bytes) -> str | None:
+    """Dates with the year last are read day first or, where no such day exists, month first.
+
+    A month-first date becomes one that can only be read month first, so it can be told from the others.
+    """
     parts = [int(x) for x in re.split("[-/.]", text)]
-    iso = len(re.split("[-/.]", text)[0]) == 4
+    iso = text[:4].isdigit()
+    month_first = not iso and parts[1] > 12
+    year, month, day = parts if iso else (parts[2], *parts[:2]) if month_first else reversed(parts)
     try:
-        day = date(*parts) if iso else date(*reversed(parts))
+        number = date(year, month, day).toordinal() - FIRST_DAY
     except ValueError:
         return None
-    if not 0 <= day.toordinal() - FIRST_DAY < DAYS:
+    if not 0 <= number < DAYS:
         return None
-    fresh = date.fromordinal(FIRST_DAY + permute(day.toordinal() - FIRST_DAY, DAYS, key))
-    return text[4].join((f"{fresh.year:04}", f"{fresh.month:02}", f"{fresh.day:02}")) if iso else text[2].join((f"{fresh.day:02}", f"{fresh.month:02}", f"{fresh.year:04}"))
+    fresh = date.fromordinal(FIRST_DAY + permute(number, DAYS, key, lambda n: not month_first or date.fromordinal(FIRST_DAY + n).day > 12))
+    return fresh.strftime("%Y-%m-%d" if iso else f"%m{text[2]}%d{text[2]}%Y" if month_first else f"%d{text[2]}%m{text[2]}%Y")
 
 
 def _address(text: str, key: bytes) -> str | None:
@@ -114,15 +120,19 @@ def _assigned(text: str, key: bytes) -> str:
 
 
 def _account(text: str, key: bytes) -> str | None:
-    """International bank account number with valid check digits."""
+    """International bank account number with valid check digits, alone or before other groups of ``text``."""
 
-    def check(body: str) -> str:
-        return f"{98 - int(''.join(str(int(c, 36)) for c in body + text[:2] + '00')) % 97:02}"
+    def check(country: str, body: str) -> str:
+        return f"{98 - int(''.join(str(int(c, 36)) for c in body + country + '00')) % 97:02}"
 
-    if check(text[4:]) != text[2:4]:
-        return None
-    body = permute_characters(text[4:], key)
-    return text[:2] + check(body) + body
+    groups = text.split(" ")
+    for size in range(len(groups), 0, -1):
+        number = "".join(groups[:size])
+        if len(number) >= 15 and check(number[:2], number[4:]) == number[2:4]:
+            body = permute_characters(number[4:], key)
+            filled = iter(number[:2] + check(number[:2], body) + body)
+            return " ".join("".join(next(filled) for _ in group) for group in groups[:size])
+    return None
 
 
 #: Start of an assignment to a name under which secrets are kept.
@@ -134,12 +144,15 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "named_secret": (NAMED + r"(?=[A-Za-z_+/-]*[0-9])[0-9A-Za-z_+/-]{8,}", _assigned),
     "access_key": (r"(?<![0-9A-Za-z])A[KS]IA[0-9A-Z]{16}(?![0-9A-Za-z])", lambda text, key: text[:4] + permute_characters(text[4:], key)),
     "secret": (r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])", lambda text, key: permute_characters(text, key, HEX_CLASSES)),
-    "account": (r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}[0-9A-Z]{11,30}(?![0-9A-Za-z])", _account),
+    "account": (r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?)(?![0-9A-Za-z])", _account),
     "card": (r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9A-Za-z])", _card),
     "date": (r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9])", _date),
     "address": (r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])", _address),
     "social_number": (r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", _social_number),
     "phone": (
+        # North American numbers have ten digits after +1, others 8 to 15 digits in all, grouped in any way.
+        r"(?<![0-9+])\+1(?:[ \u00a0.()/-]{0,3}[0-9]){10}(?![0-9])|(?<![0-9+])\+(?:[ \u00a0.()/-]{0,3}[0-9]){8,15}(?![0-9])"
+        r"|(?<![0-9A-Za-z_])(?<![0-9][.,])[0-9]{10}(?![0-9A-Za-z_]|[.,][0-9])|"
         r"(?:(?<![0-9+])\+[0-9]{1,3}(?=[ .(-]|[0-9]{7}))?(?:(?<![0-9(-])|(?<=\+[0-9])|(?<=\+[0-9]{2})|(?<=\+[0-9]{3}))[ .-]?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2,4}[ .-])?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])",
         permute_characters,
     ),
@@ -148,22 +161,27 @@ ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in KIN
 HINT = re.compile("[0-9@]")
 
 
+def _replace_values(line: str, key: bytes) -> tuple[str, int]:
+    parts, count, copied, at = [], 0, 0, 0
+    while match := ANY.search(line, at):
+        kind, at = match.lastgroup, match.end()
+        fresh = KINDS[kind][1](match[0], key + kind.encode())
+        if kind == "account":
+            # Groups after the account, or after what only began like one, may hold other values.
+            at = match.start() + len(fresh or match[0].split(" ")[0])
+        if fresh is not None:
+            parts += line[copied : match.start()], fresh
+            copied, count = at, count + 1
+    return "".join(parts) + line[copied:], count
+
+
 def pseudonymise(text: str | None, key: bytes) -> tuple[str | None, int]:
     """The text with its personal data replaced, and the number of replacements."""
     if not text or not HINT.search(text):
         return text, 0
-    count = 0
-
-    def replace(match: re.Match) -> str:
-        nonlocal count
-        kind = match.lastgroup
-        fresh = KINDS[kind][1](match[0], key + kind.encode())
-        count += fresh is not None
-        return match[0] if fresh is None else fresh
-
     # No value spans lines, so those without a hint need no closer look.
-    lines = [ANY.sub(replace, line) if HINT.search(line) else line for line in text.split("\n")]
-    return "\n".join(lines), count
+    found = [_replace_values(line, key) if HINT.search(line) else (line, 0) for line in text.split("\n")]
+    return "\n".join(line for line, _ in found), sum(count for _, count in found)
 
 
 def pseudonymise_texts(documents: DataFrame, key: str) -> DataFrame:

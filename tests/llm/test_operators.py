@@ -165,6 +165,28 @@ def test_pseudonyms_keep_format_and_links():
     assert sorted(pseudonyms.permute(i, 365, b"k") for i in range(365)) == list(range(365))
 
 
+@pytest.mark.parametrize(
+    "value",
+    # Made-up personal data.
+    ["+14155550123", "4155550123", "+44 20 7946 0958", "+33 1 23 45 67 89", "+86 138 1234 5678", "+49 (0)30/123456", "+1 (415) 555-0123", "12/31/1999", "31/12/1999", "DE89 3704 0044 0532 0130 00", "BE68 5390 0754 7034", "GB82WEST12345698765432"],
+)
+def test_pseudonyms_of_every_written_form(value):
+    found, count = pseudonyms.pseudonymise(f"a {value} EUR, b", b"k")
+    fresh = found[2:-7]
+    assert count == 1 and found == f"a {fresh} EUR, b" and fresh != value
+    assert re.sub("[0-9]", "9", re.sub("[A-Z]", "A", fresh)) == re.sub("[0-9]", "9", re.sub("[A-Z]", "A", value))
+    assert all(a != b for a, b in zip(re.findall("[0-9]{4,}", value)[-1:], re.findall("[0-9]{4,}", fresh)[-1:], strict=True))
+
+
+def test_pseudonyms_of_dates_and_accounts_fit_together():
+    # Made-up personal data.
+    month_first = {pseudonyms.pseudonymise(f"12/{day}/1999", b"k")[0] for day in range(13, 32)}
+    assert len(month_first) == 19 and all(int(text[:2]) <= 12 < int(text[3:5]) for text in month_first)
+    spaced, compact = (pseudonyms.pseudonymise(text, b"k")[0] for text in ("DE89 3704 0044 0532 0130 00", "DE89370400440532013000"))
+    assert spaced.replace(" ", "") == compact
+    assert pseudonyms.pseudonymise("AB12 4111 1111 1111 1111", b"k")[1] == 1
+
+
 def test_language_gradients_and_held_out_words(odd_docs):
     network = language_network.new_network(["a", "b"], 3, 1)
     for direction in (network.forward, network.backward):
