@@ -7,4 +7,4 @@ monthly answers while rows land. Every step is a built-in Spark expression plann
 Catalyst; nothing is collected to the driver.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

@@ -6,7 +6,8 @@
 ``--input`` holds the export tables: Parquet folders named ``chain_blocks.parquet``,
 ``chain_txs.parquet``, ``chain_contracts.parquet`` and ``scam_reports.parquet`` (the
 default), or with ``--format text`` the exporter's ``blocks.csv``, ``transactions.csv``
-and ``contracts.csv`` with a ``scams.json`` report document. Each job stores its answers
+and ``contracts.csv`` with a ``scams.json`` report document. Text exports give only the
+addresses of contracts, so ``contract_method_gas`` and ``contract_code_families`` need Parquet. Each job stores its answers
 under ``--output``, replacing the previous run's.
 """
 
@@ -17,7 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainfold.plans import jobs
+from chainfold.plans import accounts, campaigns, chain, contract_calls, jobs
 from chainfold.sources.export_text import load_blocks_text, load_contracts_text, load_transactions_text
 from chainfold.sources.tables import (
     load_blocks_export,
@@ -63,6 +64,13 @@ JOBS: dict[str, Callable[[Exports, str], DataFrame]] = {
     "data_overhead": lambda e, out: jobs.data_overhead_job(e.blocks(), out),
     "contract_gas": lambda e, out: jobs.contract_gas_job(e.transactions(), e.contracts(), out),
     "popular_scams": lambda e, out: jobs.popular_scams_job(e.transactions(), e.reports(), out),
+    "scam_campaigns": lambda e, out: campaigns.scam_campaigns_job(e.transactions(), e.reports(), out),
+    "account_flows": lambda e, out: accounts.account_flows_job(e.transactions(), out),
+    "sender_retention": lambda e, out: accounts.sender_retention_job(e.transactions(), out),
+    "ledger_reconciliation": lambda e, out: chain.ledger_reconciliation_job(e.blocks(), e.transactions(), out),
+    "chain_continuity": lambda e, out: chain.chain_continuity_job(e.blocks(), out),
+    "contract_method_gas": lambda e, out: contract_calls.contract_method_gas_job(e.transactions(), e.contracts(), out),
+    "contract_code_families": lambda e, out: contract_calls.contract_code_families_job(e.transactions(), e.contracts(), out),
     "scam_report_conversion": lambda e, out: jobs.scam_report_conversion_job(e.reports(), out),
 }
 

@@ -1,16 +1,20 @@
 """Stored answers and the flat scam list.
 
-Answers are written by the executors as JSON Lines, never collected to the driver,
-and replace whatever was stored at the same path, so rerunning a job after a failure
-leaves one copy of each answer. Reading an answer back takes a declared schema, which
-keeps every digit of a DECIMAL(38,0) total.
+Answers are written by the executors as JSON Lines, never collected to the driver.
+A path has room for two versions of its answer and a short log of version numbers. A new
+version is written where the current one isn't and then entered in the log, so readers
+find a whole answer at any time: a job that stops half-way leaves the previous one in
+place, and a rerun replaces what it left. One job at a time may write to a path. Reading
+an answer back takes a declared schema, which keeps every digit of a DECIMAL(38,0) total.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chainfold.sources.files import path_exists
 from chainfold.sources.layouts import SCAM_LIST_FILE, SCAM_LIST_HEADER
 
 # Read back as null only by a field that is this exact text, which the list never holds,
@@ -18,14 +22,29 @@ from chainfold.sources.layouts import SCAM_LIST_FILE, SCAM_LIST_HEADER
 _NO_NULL = "\u0000"
 
 
+def _current_version(spark: SparkSession, path: str) -> int:
+    """Number of the answer that readers of ``path`` get; 0 before the first."""
+    log = f"{path}/versions"
+    if not path_exists(spark, log):
+        return 0
+    return spark.read.schema("version bigint").json(log).agg(F.max("version")).first()[0] or 0
+
+
+def _version_path(path: str, version: int) -> str:
+    return f"{path}/{'odd' if version % 2 else 'even'}"
+
+
 def write_result(df: DataFrame, path: str) -> None:
-    """Store an answer as JSON Lines at ``path``, replacing the previous answer."""
-    df.write.mode("overwrite").json(path)
+    """Store an answer as JSON Lines at ``path``; once it is whole, it replaces the previous answer."""
+    spark = df.sparkSession
+    version = _current_version(spark, path) + 1
+    df.write.mode("overwrite").json(_version_path(path, version))
+    spark.range(1).select(F.lit(version).alias("version")).write.mode("append").json(f"{path}/versions")
 
 
 def read_result(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Load a stored answer with its declared column types."""
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).json(_version_path(path, _current_version(spark, path)))
 
 
 def write_scams_csv(scams: DataFrame, path: str) -> None:

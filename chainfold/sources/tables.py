@@ -100,22 +100,23 @@ def read_blocks(export: DataFrame, fields: tuple[str, ...] = BLOCK_NUMBERS) -> D
     return decimals.select(*keep, *[finish[f].alias(f) for f in fields])
 
 
-def read_transactions(export: DataFrame, fields: tuple[str, ...] = TRANSACTION_NUMBERS) -> DataFrame:
+def read_transactions(export: DataFrame, fields: tuple[str, ...] = TRANSACTION_NUMBERS, also: tuple[str, ...] = ()) -> DataFrame:
     """Typed transactions, one row per exported row, amounts exact in wei.
 
     ``value`` and ``gas_price`` are DECIMAL(38,0) rounded half up; ``gas`` must fit
     BIGINT; ``block_timestamp`` is floored to a second and kept only in years 1 to 9999.
     ``fields`` names the numeric fields to type; an answer asks only for those it uses.
+    ``also`` names further columns to keep as they are.
     """
     types = {"value": WEI_TYPE, "gas": WEI_TYPE, "gas_price": WEI_TYPE, "block_timestamp": SECONDS_TYPE}
-    decimals = _parse_once(export, TRANSACTION_TEXT, {f: read_decimal(f, types[f]) for f in fields})
+    decimals = _parse_once(export, TRANSACTION_TEXT + also, {f: read_decimal(f, types[f]) for f in fields})
     finish = {
         "value": F.col("value"),
         "gas": whole_of(F.col("gas")),
         "gas_price": F.col("gas_price"),
         "block_timestamp": seconds_of(F.col("block_timestamp")),
     }
-    keep = [c for c in TRANSACTION_TEXT if c in export.columns]
+    keep = [c for c in TRANSACTION_TEXT + also if c in export.columns]
     return decimals.select(*keep, *[finish[f].alias(f) for f in fields])
 
 

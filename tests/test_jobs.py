@@ -53,7 +53,7 @@ def test_contract_gas_job_stores_five_answers(spark, exports_, tmp_path):
     txs, c = read_transactions(exports_["txs"]), read_contracts(exports_["contracts"])
     assert _bag(monthly.select("month", "total_gas")) == _bag(contracts.monthly_contract_gas(txs, c))
     for name in ("monthly_contract_gas_price", "monthly_contract_gas", "monthly_contract_value", "average_contract_gas", "top_contracts_with_gas"):
-        assert (Path(out) / name / "_SUCCESS").exists(), name
+        assert (Path(out) / name / "odd" / "_SUCCESS").exists(), name
     top = read_result(spark, f"{out}/top_contracts_with_gas", "address string, total_value decimal(38,0), avg_gas double")
     assert _bag(top) == _bag(contracts.top_contracts_with_gas(txs, c))
     jobs.contract_gas_job(exports_["txs"], exports_["contracts"], out)
