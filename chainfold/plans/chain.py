@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chainfold.functions.parsing import parse_integer
 from chainfold.operators.merge import latest_by_key
-from chainfold.operators.running import with_running_total
+from chainfold.operators.running import with_running_totals
 from chainfold.plans.jobs import store_and_reload
 from chainfold.session import output_path_for, output_root
 from chainfold.sources.results import write_result
@@ -61,7 +61,7 @@ def chain_runs(blocks_export: DataFrame) -> DataFrame:
             )
         )
     ).where(F.col("at").isNotNull())
-    ranked = with_running_total(edges.withColumn("one", F.lit(1).cast("bigint")), ["kind"], ["at"], "one", "place")
+    ranked = with_running_totals(edges.withColumn("one", F.lit(1).cast("bigint")), ["kind"], ["at"], {"place": "one"})
     starts = ranked.where("kind = 'start'").select("place", F.col("at").alias("first_number"))
     ends = ranked.where("kind = 'end'").select("place", F.col("at").alias("last_number"))
     earlier = ends.select((F.col("place") + 1).alias("place"), F.col("last_number").alias("previous"))

@@ -10,7 +10,7 @@ from chainfold.functions.time import utc_month
 from chainfold.operators.guards import TX_VALUE_GAS_TIME, tx_value_gas_time_ok
 from chainfold.operators.joins import contract_copies, contract_sums, late_sum, settled
 from chainfold.operators.merge import latest_by_key
-from chainfold.operators.running import with_running_total
+from chainfold.operators.running import with_running_totals
 from chainfold.plans.jobs import store_and_reload
 from chainfold.session import output_path_for, output_root
 from chainfold.sources.results import write_result
@@ -42,7 +42,7 @@ def contract_gas_price_outliers(txs_export: DataFrame, contracts_export: DataFra
     counted = read_transactions(txs_export, TX_VALUE_GAS_TIME).where(tx_value_gas_time_ok()).withColumn("month", utc_month("block_timestamp"))
     priced = contract_sums(counted, contracts_export.select("address"), ["month", "gas_price"], {"n": F.lit(1).cast("bigint")}).checkpoint()
     prices = priced.groupBy("month", "gas_price").agg(F.sum("n").alias("n"))
-    running = with_running_total(prices, ["month"], ["gas_price"], "n")
+    running = with_running_totals(prices, ["month"], ["gas_price"], {"running": "n"})
     sizes = priced.groupBy("month").agg(F.sum("n").alias("rows"))
     # At most one row for each month of the years 1 to 9999.
     limits = running.join(F.broadcast(sizes), "month").where(F.col("running") * 100 >= F.col("rows") * percent).groupBy("month").agg(F.min("gas_price").alias("p99_gas_price"))

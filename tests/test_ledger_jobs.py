@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainfold.operators.components import connected_components
-from chainfold.operators.running import with_running_total
+from chainfold.operators.running import with_running_totals
 from chainfold.plans import accounts, campaigns, chain, contract_calls, contracts
 from chainfold.sources.layouts import BLOCKS_EXPORT, CONTRACTS_EXPORT, SCAM_REPORTS, TRANSACTIONS_EXPORT
 from chainfold.sources.results import read_result, write_result
@@ -65,8 +65,8 @@ def test_running_totals_go_on_across_tasks(spark):
     for kind, at, n in data:
         so_far[kind] += n
         want.append((kind, at, so_far[kind]))
-    assert rows(with_running_total(table, ["kind"], ["at"], "n"), "kind", "at", "running") == sorted(want, key=repr)
-    assert rows(with_running_total(table, [], ["at"], "n"), "running")[-1][0] <= 4 * 500
+    assert rows(with_running_totals(table, ["kind"], ["at"], {"running": "n"}), "kind", "at", "running") == sorted(want, key=repr)
+    assert rows(with_running_totals(table, [], ["at"], {"running": "n"}), "running")[-1][0] <= 4 * 500
 
 
 def test_a_stopped_write_leaves_the_previous_answer(spark, tmp_path):
