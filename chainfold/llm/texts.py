@@ -23,6 +23,17 @@ def split_words(text: str | None) -> list[bytes]:
     return text.encode().split() if text else []
 
 
+def share_imports(spark: SparkSession) -> None:
+    """Let workers on this machine import the package from where the driver did."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", PACKAGE_ROOT)
+
+
+def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: pa.Schema) -> DataFrame:
+    """Apply ``run`` to the record batches of every partition."""
+    share_imports(df.sparkSession)
+    return df.mapInArrow(run, from_arrow_schema(schema))
+
+
 def map_rows(df: DataFrame, rows: Callable[[dict[str, list]], dict[str, list]], schema: pa.Schema, size: int = 256) -> DataFrame:
     """Apply ``rows`` (columns in, columns out, as lists) to ``df`` in slices of at most ``size`` rows.
 
@@ -34,9 +45,7 @@ def map_rows(df: DataFrame, rows: Callable[[dict[str, list]], dict[str, list]],
             for at in range(0, batch.num_rows, size):
                 yield pa.RecordBatch.from_pydict(rows(batch.slice(at, size).to_pydict()), schema=schema)
 
-    # Workers on this machine import the package from where the driver did.
-    df.sparkSession.sparkContext.environment.setdefault("PYTHONPATH", PACKAGE_ROOT)
-    return df.mapInArrow(run, from_arrow_schema(schema))
+    return map_batches(df, run, schema)
 
 
 def text_results(spark: SparkSession, rows: Callable[[list[str | None]], dict[str, list]], schema: pa.Schema, size: int = 256) -> Column:
@@ -46,7 +55,7 @@ def text_results(spark: SparkSession, rows: Callable[[list[str | None]], dict[st
         parts = [pa.RecordBatch.from_pydict(rows(texts.slice(at, size).to_pylist()), schema=schema).to_struct_array() for at in range(0, len(texts), size)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(list(schema)))
 
-    spark.sparkContext.environment.setdefault("PYTHONPATH", PACKAGE_ROOT)
+    share_imports(spark)
     return F.arrow_udf(run, from_arrow_schema(schema))(F.col("text").cast("string"))
 
 
