@@ -15,13 +15,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainfold.llm.texts import fold, labelled_sample, map_rows, read_table, text_results
+from chainfold.llm.texts import fold, labelled_sample, map_rows, read_table, resident, text_results
 
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 LONGEST = 32
 
 
+def letter_words(text: str | None) -> list[str]:
+    """Runs of letters in lower case. Numerals such as \u00bd or \u00b2 are no letters, so a run needs one besides them."""
+    return [word for word in LETTERS.findall(text.lower()) if word.isalpha() or any(map(str.isalpha, word))] if text else []
+
+
+def stretches(word: str) -> list[bytes]:
+    """A word's bytes in parts that the network reads at once."""
+    raw = word.encode()
+    return [raw[at : at + LONGEST] for at in range(0, len(raw), LONGEST)]
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
@@ -77,7 +88,7 @@ class LanguageNetwork:
     bias: np.ndarray
     known: dict[str, int] = field(default_factory=dict)
     scores: np.ndarray | None = None
-    kept_words: int = 250_000
+    kept_words: int = 150_000
 
     def weights(self) -> list[np.ndarray]:
         return [self.forward.inputs, self.forward.states, self.backward.inputs, self.backward.states, self.output, self.bias]
@@ -109,9 +120,7 @@ class LanguageNetwork:
         lengths = np.zeros((len(words), 1), np.float32)
         by_length: dict[int, list[tuple[int, bytes]]] = {}
         for place, word in enumerate(words):
-            raw = word.encode()
-            for at in range(0, len(raw), LONGEST):
-                part = raw[at : at + LONGEST]
+            for part in stretches(word):
                 by_length.setdefault(len(part), []).append((place, part))
         for length, parts in by_length.items():
             for at in range(0, len(parts), 4096):
@@ -123,7 +132,7 @@ class LanguageNetwork:
 
     def identify(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Language and its probability for every text; each distinct word is read once."""
-        split = [LETTERS.findall(text.lower()) if text else [] for text in texts]
+        split = [letter_words(text) for text in texts]
         new = set().union(*split).difference(self.known)
         if self.scores is None or len(self.known) + len(new) > self.kept_words:
             self.known, self.scores, new = {}, np.empty((0, len(self.languages)), np.float32), set().union(*split)
@@ -144,16 +153,9 @@ class LanguageNetwork:
         return names, chances
 
 
-#: The network of the worker's last tasks, whose word scores the next task goes on using.
-RESIDENT: dict[bytes, LanguageNetwork] = {}
-
-
-def resident(network: LanguageNetwork) -> LanguageNetwork:
-    key = b"".join(w.tobytes() for w in network.weights())
-    if key not in RESIDENT:
-        RESIDENT.clear()
-        RESIDENT[key] = network
-    return RESIDENT[key]
+def kept_network(network: LanguageNetwork) -> LanguageNetwork:
+    """The network as the worker's last task left it, whose word scores the next task goes on using."""
+    return resident(b"".join(w.tobytes() for w in network.weights()), lambda: network)
 
 
 def new_network(languages: list[str], size: int, seed: int) -> LanguageNetwork:
@@ -171,8 +173,8 @@ def train_network(words: list[str], languages: list[str], size: int = 16, passes
     network = new_network(names, size, seed)
     by_length: dict[int, list[tuple[bytes, int]]] = {}
     for word, language in zip(words, languages, strict=True):
-        raw = word.encode()[:LONGEST]
-        by_length.setdefault(len(raw), []).append((raw, names.index(language)))
+        for part in stretches(word):
+            by_length.setdefault(len(part), []).append((part, names.index(language)))
     rng = np.random.default_rng(seed)
     weights = network.weights()
     means, squares = ([np.zeros_like(w) for w in weights] for _ in range(2))
@@ -200,7 +202,7 @@ def learn_languages(documents: DataFrame, sample_texts: int = 2000, sample_words
     schema = pa.schema([("label", pa.string()), ("word", pa.string())])
 
     def rows(columns: dict[str, list]) -> dict[str, list]:
-        pairs = {(label, word) for label, text in zip(columns["label"], columns["text"], strict=True) for word in LETTERS.findall((text or "").lower())}
+        pairs = {(label, word) for label, text in zip(columns["label"], columns["text"], strict=True) for word in letter_words(text)}
         return {"label": [label for label, _ in pairs], "word": [word for _, word in pairs]}
 
     words = map_rows(labelled_sample(documents, documents, "lang", sample_texts), rows, schema).distinct()
@@ -217,7 +219,7 @@ def identify_languages(documents: DataFrame, network: LanguageNetwork) -> DataFr
     schema = pa.schema([("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64())])
 
     def rows(columns: dict[str, list]) -> dict[str, list]:
-        names, scores = resident(network).identify(columns["text"])
+        names, scores = kept_network(network).identify(columns["text"])
         return {"doc_id": columns["doc_id"], "lang_pred": names, "score": scores}
 
     return map_rows(documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), rows, schema)
@@ -228,7 +230,7 @@ def keep_known_languages(documents: DataFrame, network: LanguageNetwork, least_s
     schema = pa.schema([("lang_pred", pa.string()), ("score", pa.float64())])
 
     def rows(texts: list[str | None]) -> dict[str, list]:
-        return dict(zip(schema.names, resident(network).identify(texts), strict=True))
+        return dict(zip(schema.names, kept_network(network).identify(texts), strict=True))
 
     found = documents.withColumn("_language", text_results(documents.sparkSession, rows, schema))
     return found.where((F.col("_language.lang_pred") != UNKNOWN) & (F.col("_language.score") >= least_score)).drop("_language")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chainfold.llm.components import connected_components
-from chainfold.llm.texts import map_rows, read_table
+from chainfold.llm.texts import map_rows, read_table, resident
 from chainfold.operators.joins import checked_broadcast
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -134,10 +134,10 @@ def common_shingles(documents: DataFrame, width: int, percent: int, sample_texts
 
 def _sketch_texts(documents: DataFrame, width: int, percent: int) -> DataFrame:
     common = common_shingles(documents, width, percent)
-    state: dict[str, ShingleSketcher] = {}
+    name = common.tobytes()
 
     def rows(columns: dict[str, list]) -> dict[str, list]:
-        sketcher = state.setdefault("sketcher", ShingleSketcher(width, percent, common))
+        sketcher = resident((width, percent, name), lambda: ShingleSketcher(width, percent, common))
         sets = [sketcher.shingles(text) for text in columns["text"]]
         return {
             "doc_id": columns["doc_id"],
@@ -217,7 +217,7 @@ def _trees(linked: np.ndarray) -> list[tuple[int, int]]:
     return found
 
 
-def link_texts(documents: DataFrame, width: int = 5, percent: int = 80, block: int = 400) -> DataFrame:
+def link_texts(documents: DataFrame, width: int = 5, percent: int = 80, block: int = 400, block_shingles: int = 400_000) -> DataFrame:
     """Shingle count and component of every document.
 
     Words ``[^\\x20\\x09-\\x0D]+`` are taken with A-Z lower-cased. Two documents link when at least ``percent``
@@ -226,18 +226,18 @@ def link_texts(documents: DataFrame, width: int = 5, percent: int = 80, block: i
     that links reach. Documents without an id keep a null component unless an equal text has an id.
     Repeated rows are all returned; columns other than doc_id and text are ignored.
 
-    Equal sets are joined as one. A family of more than ``block`` texts is verified in pairs of blocks, so
-    no task holds more than two blocks, and only trees of links leave a task.
+    Equal sets are joined as one. A family of more than ``block`` texts or ``block_shingles`` shingles is verified in
+    pairs of blocks, so no task holds more than two blocks, and only trees of links leave a task.
     """
     documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sketched = _sketch_texts(documents, width, percent).checkpoint()
-    first = sketched.where("text_class is not null").groupBy("text_class").agg(F.min("doc_id").alias("first_id"))
+    first = sketched.where("text_class is not null").groupBy("text_class").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"))
 
     keys = sketched.where("text_class is not null and doc_id is not null").select("doc_id", F.explode("keys").alias("key"))
     met = _meetings(keys)
     families = connected_components(met).select(F.col("node").alias("first_id"), F.col("component").alias("family")).join(first, "first_id").checkpoint()
 
-    sizes = families.groupBy("family").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    sizes = families.groupBy("family").agg(F.ceil(F.greatest(F.count("*") / block, F.sum("size") / block_shingles)).cast("int").alias("blocks"))
     placed = families.join(sizes, "family").withColumn("own", F.pmod(F.hash("text_class"), F.col("blocks")))
     seats = placed.select("first_id", "text_class", "family", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     seats = seats.select("first_id", "text_class", "family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))

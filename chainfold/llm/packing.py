@@ -11,7 +11,6 @@ import json
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from chainfold.llm.texts import map_rows, read_table, split_words
+from chainfold.llm.texts import map_rows, read_table, resident, split_words
 from chainfold.llm.vocabularies import UNSETTLED, byte_alphabet, tokenizer_file
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
@@ -40,7 +39,7 @@ class WordEncoder:
     No token spans white space, so each word is encoded once and its ids are remembered.
     """
 
-    def __init__(self, path: str, kept_words: int = 800_000) -> None:
+    def __init__(self, path: str, kept_words: int = 400_000) -> None:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.plain = Tokenizer.from_file(path)
@@ -81,10 +80,9 @@ class WordEncoder:
         return b"".join(map(self.known.__getitem__, words))
 
 
-@lru_cache(maxsize=2)
 def word_encoder(path: str) -> WordEncoder:
     """The worker's encoder for a vocabulary file."""
-    return WordEncoder(path)
+    return resident(("words", path), lambda: WordEncoder(path))
 
 
 def cut_documents(documents: DataFrame, vocabulary: str, capacity: int, end_id: int) -> DataFrame:

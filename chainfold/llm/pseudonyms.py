@@ -8,6 +8,7 @@ the same card, address or date hold the same pseudonym, and the key holder can r
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Callable
 from datetime import date
 from hashlib import shake_256
@@ -138,6 +139,16 @@ def _account(text: str, key: bytes) -> str | None:
 #: Start of an assignment to a name under which secrets are kept.
 NAMED = r"(?i:password|passwd|secret|token|api_?key|access_?key) ?[=:] ?[\"']?"
 
+#: Words that a telephone number follows.
+CALLED = r"(?<![A-Za-z])(?i:call|phone|telephone|tel|mobile|fax)[.:]{0,2} ?"
+
+
+def _called(text: str, key: bytes) -> str:
+    """A telephone number after the word that announces it, which stays."""
+    word = re.match(CALLED, text)[0]
+    return word + permute_characters(text[len(word) :], key)
+
+
 #: Kinds of personal data in the order in which they are tried: pattern and pseudonym.
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "email": (r"(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _email),
@@ -152,10 +163,13 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "phone": (
         # North American numbers have ten digits after +1, others 8 to 15 digits in all, grouped in any way.
         r"(?<![0-9+])\+1(?:[ \u00a0.()/-]{0,3}[0-9]){10}(?![0-9])|(?<![0-9+])\+(?:[ \u00a0.()/-]{0,3}[0-9]){8,15}(?![0-9])"
-        r"|(?<![0-9A-Za-z_])(?<![0-9][.,])[0-9]{10}(?![0-9A-Za-z_]|[.,][0-9])|"
-        r"(?:(?<![0-9+])\+[0-9]{1,3}(?=[ .(-]|[0-9]{7}))?(?:(?<![0-9(-])|(?<=\+[0-9])|(?<=\+[0-9]{2})|(?<=\+[0-9]{3}))[ .-]?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2,4}[ .-])?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])",
+        # Without a sign, ten digits that are valid there, or an area code and groups of three and four.
+        r"|(?<![0-9A-Za-z_])(?<![0-9][.,])[2-9][0-9]{2}[2-9][0-9]{6}(?![0-9A-Za-z_]|[.,][0-9])"
+        r"|(?<![0-9+.,/-])(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2,4}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9]|[.,-][0-9])",
         permute_characters,
     ),
+    # Shorter numbers could be anything, so they count only after a word that announces them.
+    "local_phone": (CALLED + r"(?:[0-9][ ./-]?){5,14}[0-9](?![0-9])", _called),
 }
 ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in KINDS.items()))
 HINT = re.compile("[0-9@]")
@@ -213,8 +227,11 @@ def with_pseudonyms(documents: DataFrame, key: str) -> DataFrame:
 
 
 def session_key(spark: SparkSession) -> str:
-    """Key from the session's settings; the default serves trials, where pseudonyms need no secrecy."""
-    return spark.conf.get(KEY_SETTING, "trial")
+    """Key from the session's settings. Without one, a random key is set for the session, so pseudonyms can't be
+    reversed and stay linked within it; set your own to link those of several sessions."""
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:

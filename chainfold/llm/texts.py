@@ -23,9 +23,29 @@ def split_words(text: str | None) -> list[bytes]:
     return text.encode().split() if text else []
 
 
+#: What the worker keeps from one task to the next: one object, so the caches of earlier operators don't pile up.
+_RESIDENT: dict[object, object] = {}
+
+
+def resident[T](key: object, make: Callable[[], T]) -> T:
+    """The object under ``key`` that this worker keeps, made anew if it has kept another since."""
+    if key not in _RESIDENT:
+        _RESIDENT.clear()
+        _RESIDENT[key] = make()
+    return _RESIDENT[key]
+
+
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def share_imports(spark: SparkSession) -> None:
-    """Let workers on this machine import the package from where the driver did."""
+    """Let workers on this machine import the package from where the driver did.
+
+    Whole texts are large rows, so a batch gets 2,000 of them, unless the session asks for fewer.
+    """
     spark.sparkContext.environment.setdefault("PYTHONPATH", PACKAGE_ROOT)
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= 2000:
+        spark.conf.set(BATCH_SETTING, "2000")
 
 
 def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: pa.Schema) -> DataFrame:

@@ -178,6 +178,18 @@ def test_pseudonyms_of_every_written_form(value):
     assert all(a != b for a, b in zip(re.findall("[0-9]{4,}", value)[-1:], re.findall("[0-9]{4,}", fresh)[-1:], strict=True))
 
 
+@pytest.mark.parametrize("text", ["population 8419600", "order 1234567", "epoch 1546300800", "3.1415926", "pages 100-2000", "3.14159265358", "recall 1234567"])
+def test_ordinary_numbers_stay(text):
+    assert pseudonyms.pseudonymise(text, b"k") == (text, 0)
+
+
+@pytest.mark.parametrize("text", ["call 555-0123", "Tel.: 5550123", "(415) 555-0123", "415-555-0123"])
+def test_announced_and_grouped_phones_change(text):
+    # Made-up numbers.
+    found, count = pseudonyms.pseudonymise(text, b"k")
+    assert count == 1 and found != text and re.sub("[0-9]", "9", found) == re.sub("[0-9]", "9", text)
+
+
 def test_pseudonyms_of_dates_and_accounts_fit_together():
     # Made-up personal data.
     month_first = {pseudonyms.pseudonymise(f"12/{day}/1999", b"k")[0] for day in range(13, 32)}
@@ -187,6 +199,12 @@ def test_pseudonyms_of_dates_and_accounts_fit_together():
     assert pseudonyms.pseudonymise("AB12 4111 1111 1111 1111", b"k")[1] == 1
 
 
+def test_numerals_are_no_letters():
+    network = language_network.train_network(["river", "fluss"] * 5 + ["x" * 70], ["en", "de"] * 5 + ["en"])
+    assert network.identify(["\u00bd \u00b2 \u2462", "12", None])[0] == ["und"] * 3
+    assert network.identify(["m\u00b2"])[0] != ["und"]
+
+
 def test_language_gradients_and_held_out_words(odd_docs):
     network = language_network.new_network(["a", "b"], 3, 1)
     for direction in (network.forward, network.backward):
