@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainfold.functions.means import exact_mean
-from chainfold.functions.time import utc_month
 from chainfold.operators.guards import TX_VALUE_GAS_TIME, tx_value_gas_time_ok
 from chainfold.operators.joins import contract_copies, contract_sums, late_sum, settled
 from chainfold.operators.merge import latest_by_key
-from chainfold.operators.running import with_running_totals
+from chainfold.plans.contracts import monthly_price_limits, price_counts
 from chainfold.plans.jobs import store_and_reload
 from chainfold.session import output_path_for, output_root
 from chainfold.sources.results import write_result
@@ -33,19 +32,12 @@ def ascii_lower(text: Column) -> Column:
 def contract_gas_price_outliers(txs_export: DataFrame, contracts_export: DataFrame, percent: int = 99) -> DataFrame:
     """Contract-bound transactions priced above the ``percent``-th percentile of their month, per contract and month.
 
-    The percentile is exact: the smallest price of the month that at least ``percent`` % of its
-    transactions don't exceed. It is read off running counts per distinct price, which are numbered across
-    tasks, so no task sorts a month. A transaction counts once per exported row of its contract.
+    A transaction counts once per exported row of its contract, and a month's percentile covers all of them.
     Columns: ``address, month, p99_gas_price, outlier_rows``.
     """
     output_root(txs_export.sparkSession)  # makes sure a checkpoint directory exists
-    counted = read_transactions(txs_export, TX_VALUE_GAS_TIME).where(tx_value_gas_time_ok()).withColumn("month", utc_month("block_timestamp"))
-    priced = contract_sums(counted, contracts_export.select("address"), ["month", "gas_price"], {"n": F.lit(1).cast("bigint")}).checkpoint()
-    prices = priced.groupBy("month", "gas_price").agg(F.sum("n").alias("n"))
-    running = with_running_totals(prices, ["month"], ["gas_price"], {"running": "n"})
-    sizes = priced.groupBy("month").agg(F.sum("n").alias("rows"))
-    # At most one row for each month of the years 1 to 9999.
-    limits = running.join(F.broadcast(sizes), "month").where(F.col("running") * 100 >= F.col("rows") * percent).groupBy("month").agg(F.min("gas_price").alias("p99_gas_price"))
+    priced = price_counts(read_transactions(txs_export, TX_VALUE_GAS_TIME), contracts_export.select("address"), per_address=True).checkpoint()
+    limits = monthly_price_limits(priced, {"p99_gas_price": percent})
     above = priced.join(F.broadcast(limits), "month").where(F.col("gas_price") > F.col("p99_gas_price"))
     return above.groupBy("address", "month", "p99_gas_price").agg(F.sum("n").alias("outlier_rows"))
 

@@ -13,13 +13,14 @@ no task ever holds a hot key's raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainfold.functions.means import exact_mean
 from chainfold.functions.time import utc_month
 from chainfold.operators.guards import TX_VALUE, TX_VALUE_GAS_TIME, tx_value_gas_time_ok, tx_value_ok
-from chainfold.operators.joins import contract_copies, contract_sums, contract_transactions
+from chainfold.operators.joins import contract_copies, contract_sums, contract_transactions, fits_broadcast
+from chainfold.operators.running import with_running_totals
 from chainfold.operators.topk import top_k
 from chainfold.session import output_root
 from chainfold.sources.tables import (
@@ -306,47 +307,73 @@ def run_contract_consistency_check(spark: SparkSession, data_dir: str) -> DataFr
     return contract_consistency_check(*_tables(spark, data_dir))
 
 
-def approx_top_contracts_by_value(txs: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
-    """Approximate top-k contracts by value received: ``address, total_value`` (DOUBLE).
+# Number of buckets that recipients are totalled in before single contracts are.
+VALUE_BUCKETS = 65_536
 
-    Same counted rows as :func:`top_contracts_by_value`, but summed as doubles: the
-    aggregation buffer is a fixed 8 bytes per recipient on Spark's primitive fast
-    path instead of an exact 38-digit decimal, and the relative error (about 1e-15 per
-    addition, far below 1%) cannot reorder the top ten unless totals are within that
-    margin of each other.
-    """
-    sums = contract_sums(txs.where(tx_value_ok()), contracts, [], {"total_value": F.col("value").cast("double")})
-    return top_k(sums, "total_value", "address", k)
 
+def approx_top_contracts_by_value(txs: DataFrame, contracts: DataFrame, k: int = 10, max_rows: int | None = None) -> DataFrame:
+    """Approximate top-k contracts by value received: ``address, total_value`` (DOUBLE).
 
-# Relative rank error of the per-month quantile sketches: 1 / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 10_000
+    Same counted rows as :func:`top_contracts_by_value`. Totals are summed as doubles, whose relative error (about 1e-15
+    per addition) is far below 1%. Beyond the broadcast bound of the contract list, memory must not follow the
+    number of recipients either. They are first totalled in a fixed number of buckets, which bound what any
+    contract there can have received. The contracts of the largest buckets give a total that k of them reach;
+    then only the buckets that reach it too are totalled by contract.
+    """
+    counted = txs.where(tx_value_ok() & F.col("to_address").isNotNull())
+    value = {"total_value": F.col("value").cast("double")}
+    if fits_broadcast(contracts, max_rows):
+        return top_k(contract_sums(counted, contracts, [], value, max_rows), "total_value", "address", k)
+
+    def bucket(address: str) -> Column:
+        return F.pmod(F.xxhash64(address), F.lit(VALUE_BUCKETS))
+
+    def totals(chosen: DataFrame) -> DataFrame:
+        some = F.broadcast(chosen.select("bucket"))
+        traffic = counted.withColumn("bucket", bucket("to_address")).join(some, "bucket", "left_semi")
+        listed = contracts.withColumn("bucket", bucket("address")).join(some, "bucket", "left_semi")
+        return contract_sums(traffic, listed, [], value, max_rows)
+
+    received = counted.groupBy(bucket("to_address").alias("bucket")).agg(F.sum(F.greatest(F.col("value").cast("double"), F.lit(0.0))).alias("received"))
+    copies = contract_copies(contracts).groupBy(bucket("address").alias("bucket")).agg(F.max("copies").alias("copies"))
+    most = _shared(received.join(copies, "bucket").select("bucket", (F.col("received") * F.col("copies")).alias("most")))
+    largest = top_k(most, "most", "bucket", 10 * k)
+    reached = top_k(totals(largest), "total_value", "address", k).agg(F.count(F.lit(1)).alias("n"), F.min("total_value").alias("least")).first()
+    # Rounding may put a bound a little below the total that it bounds.
+    enough = most.where(F.col("most") >= reached["least"] * (1 - 1e-9)) if reached["n"] == k and reached["least"] > 0 else most
+    return top_k(totals(enough), "total_value", "address", k)
+
+
+def price_counts(txs: DataFrame, contracts: DataFrame, per_address: bool) -> DataFrame:
+    """Contract-bound transactions by month and gas price, once per exported row of the contract: ``month, gas_price, n``
+    and with ``per_address`` the contract's ``address``. Counting first keeps a hot contract's rows out of the join."""
+    counted = txs.where(tx_value_gas_time_ok()).withColumn("month", utc_month("block_timestamp"))
+    return contract_sums(counted, contracts, ["month", "gas_price"], {"n": F.lit(1).cast("bigint")}, per_address=per_address)
+
+
+def monthly_price_limits(counts: DataFrame, percents: dict[str, int]) -> DataFrame:
+    """``month, rows`` and a column for each of ``percents``: the smallest gas price that so many % of the month's rows don't exceed.
+
+    The limits are exact. They are read off running counts per distinct price, which go on across tasks, so no task
+    sorts a month. There is one row a month, 119,988 at most.
+    """
+    prices = counts.groupBy("month", "gas_price").agg(F.sum("n").alias("n"))
+    running = with_running_totals(prices, ["month"], ["gas_price"], {"running": "n"})
+    sizes = running.groupBy("month").agg(F.max("running").alias("rows"))
+    ranked = running.join(F.broadcast(sizes), "month")
+    limits = [F.min(F.when(F.col("running") * 100 >= F.col("rows") * percent, F.col("gas_price"))).alias(name) for name, percent in percents.items()]
+    return ranked.groupBy("month", "rows").agg(*limits)
 
 
 def approx_monthly_contract_gas_price_quantiles(txs: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Approximate median and 90th percentile gas price of contract-bound transactions per month.
+    """Median and 90th percentile gas price of contract-bound transactions per month.
 
     Joined rows as :func:`monthly_contract_gas_price` (a contract exported twice
-    counts each transaction twice). Each month keeps a fixed-size quantile sketch
-    (``percentile_approx``, rank error 1/10,000 of the month's rows), merged across
-    tasks, so memory does not grow with the month's traffic. Columns: ``month,
-    tx_rows, p50_gas_price, p90_gas_price``.
+    counts each transaction twice). Columns: ``month, tx_rows, p50_gas_price, p90_gas_price``.
     """
-    counted = txs.where(tx_value_gas_time_ok() & F.col("to_address").isNotNull())
-    copies = contract_copies(contracts)
-    joined = counted.join(copies, counted["to_address"] == copies["address"])
-    rows = joined.select(
-        utc_month("block_timestamp").alias("month"),
-        F.col("gas_price").cast("double").alias("gas_price"),
-        F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_copy"),
-    )
-    q = F.percentile_approx("gas_price", [0.5, 0.9], QUANTILE_ACCURACY)
-    return (
-        rows.groupBy("month")
-        .agg(F.count(F.lit(1)).alias("tx_rows"), q.alias("q"))
-        .select("month", "tx_rows", F.col("q")[0].alias("p50_gas_price"), F.col("q")[1].alias("p90_gas_price"))
-        .orderBy("month")
-    )
+    limits = monthly_price_limits(price_counts(txs, contracts, per_address=False), {"p50": 50, "p90": 90})
+    prices = [F.col(name).cast("double").alias(f"{name}_gas_price") for name in ("p50", "p90")]
+    return limits.select("month", F.col("rows").alias("tx_rows"), *prices).orderBy("month")
 
 
 def run_approx_top_contracts_by_value(spark: SparkSession, data_dir: str) -> DataFrame:

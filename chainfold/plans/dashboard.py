@@ -1,6 +1,10 @@
 """One row per month with every monthly answer side by side.
 
-The transaction-side answers share one scan and one shuffle: transactions whose value
+The transaction-side answers share one scan. While the contract and scam lists are short enough to
+broadcast, each transaction is weighted in the scan by how often they list its recipient, and
+only one row per month and task is shuffled.
+
+With longer lists, transactions whose value
 and time read are reduced once per (recipient, month), carrying both the plain sums
 and the sums over rows whose gas fields also read. That reduced table is checkpointed
 to the shared checkpoint folder, because the three answers built on it prune and
@@ -18,7 +22,7 @@ from chainfold.functions.means import exact_mean
 from chainfold.functions.time import utc_month
 from chainfold.operators.flatten import flatten_scam_reports
 from chainfold.operators.guards import BLOCK_TIME_COUNT, tx_value_time_ok
-from chainfold.operators.joins import checked_broadcast, contract_copies, late_sum, settled
+from chainfold.operators.joins import contract_copies, fits_broadcast, late_sum, settled
 from chainfold.plans.activity import monthly_transaction_count
 from chainfold.session import output_root
 from chainfold.sources.tables import (
@@ -55,17 +59,42 @@ def recipient_month_sums(txs: DataFrame) -> DataFrame:
     )
 
 
-def monthly_activity_dashboard(
-    blocks: DataFrame, txs: DataFrame, contracts: DataFrame, reports: DataFrame
-) -> DataFrame:
-    """Columns: ``month, transaction_count, avg_value, avg_contract_gas_price,
-    contract_gas, contract_value, scam_value``; null where a month lacks that answer."""
+def _weighted_in_scan(txs: DataFrame, copies: DataFrame, listings: DataFrame) -> DataFrame:
+    """All transaction answers per month, given how often each short list holds an address."""
+    gas_ok = F.col("gas").isNotNull() & F.col("gas_price").isNotNull()
+    copy, listing = F.when(gas_ok, F.col("copies")), F.col("listings")
+    sums = (
+        txs.where(tx_value_time_ok())
+        .join(F.broadcast(copies.withColumnRenamed("address", "to_address")), "to_address", "left")
+        .join(F.broadcast(listings.withColumnRenamed("address", "to_address")), "to_address", "left")
+        .groupBy(utc_month("block_timestamp").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("value").alias("value"),
+            F.sum(copy).alias("rows"),
+            F.sum(F.col("gas_price") * copy).cast(WEI).alias("price"),
+            F.sum(F.col("gas") * copy).alias("contract_gas"),
+            F.sum(F.col("value") * copy).cast(WEI).alias("contract_value"),
+            F.sum(F.col("value") * listing).cast(WEI).alias("scam_value"),
+        )
+    )
+    return sums.select(
+        "month",
+        exact_mean("value", "n").alias("avg_value"),
+        exact_mean("price", "rows").alias("avg_contract_gas_price"),
+        "contract_gas",
+        "contract_value",
+        "scam_value",
+    )
+
+
+def _reduced_first(txs: DataFrame, copies: DataFrame, listings: DataFrame) -> DataFrame:
+    """All transaction answers per month from sums per recipient, for lists of any length."""
     output_root(txs.sparkSession)  # makes sure a checkpoint directory exists
     per = recipient_month_sums(txs).checkpoint(eager=True)
     mean_value = per.groupBy("month").agg(F.sum("n").alias("rows"), F.sum(settled("v")).alias("total")).select(
         "month", exact_mean("total", "rows").alias("avg_value")
     )
-    copies = contract_copies(contracts)
     contract = (
         per.where(F.col("n4") > 0)
         .join(copies, per["to_address"] == copies["address"])
@@ -76,33 +105,27 @@ def monthly_activity_dashboard(
             F.sum(settled("g4") * F.col("copies")).alias("contract_gas"),
             F.sum(settled("v4") * F.col("copies")).cast(WEI).alias("contract_value"),
         )
-        .select(
-            "month",
-            exact_mean("price", "rows").alias("avg_contract_gas_price"),
-            "contract_gas",
-            "contract_value",
-        )
+        .select("month", exact_mean("price", "rows").alias("avg_contract_gas_price"), "contract_gas", "contract_value")
     )
-    scam_rows = checked_broadcast(flatten_scam_reports(reports).select("address"))
     scam = (
-        per.join(scam_rows, per["to_address"] == scam_rows["address"])
+        per.join(listings, per["to_address"] == listings["address"])
         .groupBy("month")
-        .agg(F.sum(settled("v")).cast(WEI).alias("scam_value"))
+        .agg(F.sum(settled("v") * F.col("listings")).cast(WEI).alias("scam_value"))
     )
-    counts = monthly_transaction_count(blocks)
+    return mean_value.join(contract, "month", "left").join(scam, "month", "left")
+
+
+def monthly_activity_dashboard(blocks: DataFrame, txs: DataFrame, contracts: DataFrame, reports: DataFrame) -> DataFrame:
+    """Columns: ``month, transaction_count, avg_value, avg_contract_gas_price,
+    contract_gas, contract_value, scam_value``; null where a month lacks that answer."""
+    scam_rows = flatten_scam_reports(reports).select("address")
+    short = fits_broadcast(contracts) and fits_broadcast(scam_rows)
+    listings = contract_copies(scam_rows).withColumnRenamed("copies", "listings")
+    answers = (_weighted_in_scan if short else _reduced_first)(txs, contract_copies(contracts), listings)
     return (
-        counts.join(mean_value, "month", "full")
-        .join(contract, "month", "full")
-        .join(scam, "month", "full")
-        .select(
-            "month",
-            "transaction_count",
-            "avg_value",
-            "avg_contract_gas_price",
-            "contract_gas",
-            "contract_value",
-            "scam_value",
-        )
+        monthly_transaction_count(blocks)
+        .join(answers, "month", "full")
+        .select("month", "transaction_count", "avg_value", "avg_contract_gas_price", "contract_gas", "contract_value", "scam_value")
         .orderBy("month")
     )
 

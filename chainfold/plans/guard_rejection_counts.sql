@@ -6,24 +6,14 @@ WITH b AS (
            CASE WHEN regexp_full_match(transaction_count, '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(trim(transaction_count) AS BIGINT) END AS transaction_count
     FROM chain_blocks
 )
-, t0 AS (
-    SELECT
-        hash,
-        to_address,
-        CASE WHEN regexp_full_match(value, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
-             THEN TRY_CAST(trim(value) AS DECIMAL(38,0)) END AS value,
-        TRY_CAST(CASE WHEN regexp_full_match(gas, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
-             THEN TRY_CAST(trim(gas) AS DECIMAL(38,0)) END AS BIGINT) AS gas,
-        CASE WHEN regexp_full_match(gas_price, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
-             THEN TRY_CAST(trim(gas_price) AS DECIMAL(38,0)) END AS gas_price,
-        CASE WHEN regexp_full_match(block_timestamp, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
-             THEN TRY_CAST(floor(TRY_CAST(trim(block_timestamp) AS DECIMAL(38,24))) AS BIGINT) END AS ts
+, t AS (
+    SELECT hash, loaded_at,
+           regexp_full_match(value, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') AS value,
+           TRY_CAST(CASE WHEN regexp_full_match(gas, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+                    THEN TRY_CAST(trim(gas) AS DECIMAL(38,0)) END AS BIGINT) IS NOT NULL AS gas,
+           regexp_full_match(gas_price, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') AS gas_price,
+           regexp_full_match(block_timestamp, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') AS block_timestamp
     FROM chain_txs
-), t AS (
-    SELECT hash, to_address, value, gas, gas_price,
-           CASE WHEN ts BETWEEN -62135596800 AND 253402300799 THEN ts END AS block_timestamp,
-           strftime(DATE '1970-01-01' + CAST(floor((CASE WHEN ts BETWEEN -62135596800 AND 253402300799 THEN ts END) / 86400) AS INTEGER), '%Y-%m') AS month
-    FROM t0
 )
 SELECT 'block_time_count' AS rule, 'chain_blocks' AS table_name, count(*) AS rows_in,
        count(*) FILTER (WHERE timestamp IS NOT NULL AND transaction_count IS NOT NULL) AS rows_kept,
@@ -31,12 +21,10 @@ SELECT 'block_time_count' AS rule, 'chain_blocks' AS table_name, count(*) AS row
 UNION ALL
 SELECT 'block_size', 'chain_blocks', count(*), count(*) FILTER (WHERE size IS NOT NULL), count(*) FILTER (WHERE size IS NULL) FROM b
 UNION ALL
-SELECT 'tx_value', 'chain_txs', count(*), count(*) FILTER (WHERE value IS NOT NULL), count(*) FILTER (WHERE value IS NULL) FROM t
+SELECT 'tx_value', 'chain_txs', count(*), count(*) FILTER (WHERE value), count(*) - count(*) FILTER (WHERE value) FROM t
 UNION ALL
-SELECT 'tx_value_time', 'chain_txs', count(*),
-       count(*) FILTER (WHERE value IS NOT NULL AND block_timestamp IS NOT NULL),
-       count(*) FILTER (WHERE NOT (value IS NOT NULL AND block_timestamp IS NOT NULL)) FROM t
+SELECT 'tx_value_time', 'chain_txs', count(*), count(*) FILTER (WHERE value AND block_timestamp),
+       count(*) - count(*) FILTER (WHERE value AND block_timestamp) FROM t
 UNION ALL
-SELECT 'tx_value_gas_time', 'chain_txs', count(*),
-       count(*) FILTER (WHERE value IS NOT NULL AND gas IS NOT NULL AND gas_price IS NOT NULL AND block_timestamp IS NOT NULL),
-       count(*) FILTER (WHERE NOT (value IS NOT NULL AND gas IS NOT NULL AND gas_price IS NOT NULL AND block_timestamp IS NOT NULL)) FROM t
+SELECT 'tx_value_gas_time', 'chain_txs', count(*), count(*) FILTER (WHERE value AND gas AND gas_price AND block_timestamp),
+       count(*) - count(*) FILTER (WHERE value AND gas AND gas_price AND block_timestamp) FROM t

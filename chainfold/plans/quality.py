@@ -16,6 +16,7 @@ from chainfold.sources.tables import (
     read_contracts,
     read_scam_reports,
     read_transactions,
+    transaction_numbers_as_written,
 )
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -79,7 +80,7 @@ def case_variant_addresses(txs: DataFrame, contracts: DataFrame, reports: DataFr
 def run_guard_rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return guard_rejection_counts(
         read_blocks(load_blocks_export(spark, data_dir)),
-        read_transactions(load_transactions_export(spark, data_dir)),
+        transaction_numbers_as_written(load_transactions_export(spark, data_dir)),
     )
 
 

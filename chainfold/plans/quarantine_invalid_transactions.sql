@@ -1,27 +1,17 @@
--- Transaction rows whose value, gas, gas price or time does not read, with the failing fields.
-WITH t0 AS (
-    SELECT
-        hash, loaded_at,
-        to_address,
-        CASE WHEN regexp_full_match(value, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
-             THEN TRY_CAST(trim(value) AS DECIMAL(38,0)) END AS value,
-        TRY_CAST(CASE WHEN regexp_full_match(gas, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
-             THEN TRY_CAST(trim(gas) AS DECIMAL(38,0)) END AS BIGINT) AS gas,
-        CASE WHEN regexp_full_match(gas_price, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
-             THEN TRY_CAST(trim(gas_price) AS DECIMAL(38,0)) END AS gas_price,
-        CASE WHEN regexp_full_match(block_timestamp, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
-             THEN TRY_CAST(floor(TRY_CAST(trim(block_timestamp) AS DECIMAL(38,24))) AS BIGINT) END AS ts
+-- Transaction rows whose value, gas, gas price or time is no number, with the failing fields.
+WITH t AS (
+    SELECT hash, loaded_at,
+           regexp_full_match(value, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') AS value,
+           TRY_CAST(CASE WHEN regexp_full_match(gas, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+                    THEN TRY_CAST(trim(gas) AS DECIMAL(38,0)) END AS BIGINT) IS NOT NULL AS gas,
+           regexp_full_match(gas_price, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') AS gas_price,
+           regexp_full_match(block_timestamp, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') AS block_timestamp
     FROM chain_txs
-), t AS (
-    SELECT hash, loaded_at, to_address, value, gas, gas_price,
-           CASE WHEN ts BETWEEN -62135596800 AND 253402300799 THEN ts END AS block_timestamp,
-           strftime(DATE '1970-01-01' + CAST(floor((CASE WHEN ts BETWEEN -62135596800 AND 253402300799 THEN ts END) / 86400) AS INTEGER), '%Y-%m') AS month
-    FROM t0
 )
 SELECT hash, CAST(loaded_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS loaded_at,
-       list_filter([CASE WHEN value IS NULL THEN 'value' END,
-                    CASE WHEN gas IS NULL THEN 'gas' END,
-                    CASE WHEN gas_price IS NULL THEN 'gas_price' END,
-                    CASE WHEN block_timestamp IS NULL THEN 'block_timestamp' END], lambda x: x IS NOT NULL) AS bad_fields
+       list_filter([CASE WHEN value IS NOT TRUE THEN 'value' END,
+                    CASE WHEN gas IS NOT TRUE THEN 'gas' END,
+                    CASE WHEN gas_price IS NOT TRUE THEN 'gas_price' END,
+                    CASE WHEN block_timestamp IS NOT TRUE THEN 'block_timestamp' END], lambda x: x IS NOT NULL) AS bad_fields
 FROM t
-WHERE value IS NULL OR gas IS NULL OR gas_price IS NULL OR block_timestamp IS NULL
+WHERE (value AND gas AND gas_price AND block_timestamp) IS NOT TRUE

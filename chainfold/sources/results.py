@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chainfold.operators.joins import fits_broadcast
 from chainfold.sources.files import path_exists
 from chainfold.sources.layouts import SCAM_LIST_FILE, SCAM_LIST_HEADER
 
@@ -50,14 +51,14 @@ def read_result(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 def write_scams_csv(scams: DataFrame, path: str) -> None:
     """Write the flat scam list as CSV under ``path``, replacing what was there.
 
-    Columns ``Address,Id,Cat,Status`` and no row index. Every part file is a complete
-    CSV file with that one header line, so the list is written by all tasks in
-    parallel. A field containing a comma, quote or line break is quoted, a quote inside
+    Columns ``Address,Id,Cat,Status`` and no row index. The list is one file with one header line. Beyond the
+    broadcast bound it is written in parallel, as several complete CSV files with that header. A field containing a comma, quote or line break is quoted, a quote inside
     it doubled; empty text is written as ``""`` so that it reads back as text, not null.
     Leading and trailing spaces are kept (``'Scamming '`` is its own category).
     """
+    rows = scams.select("address", "id", "category", "status")
     (
-        scams.select("address", "id", "category", "status")
+        (rows.repartition(1) if fits_broadcast(rows) else rows)
         .toDF(*SCAM_LIST_HEADER)
         .write.mode("overwrite")
         .option("header", True)

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from chainfold.functions.parsing import (
     SECONDS_TYPE,
     WEI_TYPE,
+    is_decimal_text,
     parse_integer,
+    parse_whole,
     read_decimal,
     seconds_of,
     whole_of,
@@ -120,6 +122,16 @@ def read_transactions(export: DataFrame, fields: tuple[str, ...] = TRANSACTION_N
     return decimals.select(*keep, *[finish[f].alias(f) for f in fields])
 
 
+def transaction_numbers_as_written(export: DataFrame) -> DataFrame:
+    """``hash, loaded_at`` and the numeric fields as text, null where they are no number.
+
+    For reports on what the export holds: a time past year 9999 or an amount of 40 digits is a number, though no
+    analysis can use it. ``gas`` must fit BIGINT.
+    """
+    numbers = [F.when(is_decimal_text(f), F.col(f)).alias(f) for f in ("value", "gas_price", "block_timestamp")]
+    return export.select("hash", "loaded_at", *numbers, F.when(parse_whole("gas").isNotNull(), F.col("gas")).alias("gas"))
+
+
 def read_contracts(export: DataFrame) -> DataFrame:
     """Contract addresses, one per exported row and never deduplicated.
 

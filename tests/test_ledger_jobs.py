@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from chainfold.operators.components import connected_components
 from chainfold.operators.running import with_running_totals
-from chainfold.plans import accounts, campaigns, chain, contract_calls, contracts
+from chainfold.plans import accounts, campaigns, chain, contract_calls, contracts, dashboard, exports, scams
 from chainfold.sources.layouts import BLOCKS_EXPORT, CONTRACTS_EXPORT, SCAM_REPORTS, TRANSACTIONS_EXPORT
 from chainfold.sources.results import read_result, write_result
-from chainfold.sources.tables import load_contracts_export, load_transactions_export, read_contracts, read_transactions
+from chainfold.sources.tables import load_contracts_export, load_transactions_export, read_contracts, read_transactions, transaction_numbers_as_written
 from tests.fixtures import LANDED, T0, T1, T2, block, export_frame, tx
 
 LATER = LANDED + dt.timedelta(days=1)
@@ -212,3 +212,34 @@ def test_code_families(spark):
         export_frame(spark, TRANSACTIONS_EXPORT, [tx(to, v, "1", "1", "1", f"h{i}", from_address=who) for i, (to, who, v) in enumerate(sends)] * 2), families
     )
     assert rows(found, "first_address", "contracts", "called_contracts", "calls", "callers", "total_value") == [("c", 3, 2, 4, 1, 7), ("d", 1, 0, 0, 0, 0)]
+
+
+def test_top_contracts_through_buckets_equal_the_exact_ones(spark):
+    dice = random.Random(11)
+    sends = [(f"c{dice.randrange(400)}", dice.randrange(1, 10**6) ** 2 * dice.choice([1, 1, -1])) for _ in range(3000)]
+    listed = [dict(address=f"c{i}") for i in range(0, 400, 2)] + [dict(address="c0"), dict(address="c4")]
+    txs = read_transactions(export_frame(spark, TRANSACTIONS_EXPORT, [tx(to, str(v), "1", "1", "1", f"h{i}") for i, (to, v) in enumerate(sends)]))
+    contracts_ = export_frame(spark, CONTRACTS_EXPORT, listed).select("address")
+    exact = [(r.address, float(r.total_value)) for r in contracts.top_contracts_by_value(txs, contracts_).collect()]
+    found = [tuple(r) for r in contracts.approx_top_contracts_by_value(txs, contracts_, max_rows=1).collect()]
+    assert [a for a, _ in found] == [a for a, _ in exact]
+    assert [v for _, v in found] == pytest.approx([v for _, v in exact])
+
+
+def test_numbers_that_no_analysis_can_use_are_still_numbers(spark):
+    sends = [tx("a", "1e40", "1", "1", "1e12", "large"), tx("a", "nan", "1e30", "", "x", "bad"), tx("a", "1", "1", "1", "1", "good")]
+    written = transaction_numbers_as_written(export_frame(spark, TRANSACTIONS_EXPORT, sends))
+    assert rows(exports.quarantine_invalid_transactions(written), "hash", "bad_fields") == [("bad", ["value", "gas", "gas_price", "block_timestamp"])]
+
+
+@pytest.mark.parametrize("max_rows", ["1", "500000"])
+def test_dashboard_is_the_same_with_long_and_short_lists(spark, odd, max_rows):
+    spark.conf.set("chainfold.broadcast.maxRows", max_rows)
+    try:
+        found = dashboard.run_monthly_activity_dashboard(spark, odd)
+        value = rows(scams.run_monthly_scam_value(spark, odd), "month", "total_value")
+        assert rows(found.where("scam_value is not null"), "month", "scam_value") == value
+        gas = rows(contracts.run_monthly_contract_gas(spark, odd), "month", "total_gas")
+        assert rows(found.where("contract_gas is not null"), "month", "contract_gas") == gas
+    finally:
+        spark.conf.unset("chainfold.broadcast.maxRows")
