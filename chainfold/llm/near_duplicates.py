@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chainfold.llm.components import connected_components
-from chainfold.llm.texts import map_rows, read_table, resident
+from chainfold.llm.texts import chosen_by_hash, map_rows, read_table, resident
 from chainfold.operators.joins import checked_broadcast
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -121,7 +121,7 @@ def _set_hash(shingles: np.ndarray) -> int | None:
 
 def common_shingles(documents: DataFrame, width: int, percent: int, sample_texts: int = 12_000, least: int = 4, most: int = 100_000) -> np.ndarray:
     """Up to ``most`` shingles that ``least`` texts of a sample hold. They only steer the search for pairs."""
-    sample = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_texts).withColumnRenamed("doc_id", "chosen")
+    sample = chosen_by_hash(documents.select("doc_id"), "doc_id", sample_texts).withColumnRenamed("doc_id", "chosen")
 
     def rows(columns: dict[str, list]) -> dict[str, list]:
         sketcher = ShingleSketcher(width, percent)

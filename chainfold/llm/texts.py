@@ -84,17 +84,25 @@ def fold(doc_id: Column, parts: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % parts
 
 
+def chosen_by_hash(rows: DataFrame, key: str, size: int, *ties: str) -> DataFrame:
+    """The ``size`` rows whose ``key`` has the smallest hashes, ties in the order of ``ties``.
+
+    Of a large table only rows with a small hash, about twice as many as wanted, are ordered; so what
+    reaches the task that picks the last ones doesn't grow with the table.
+    """
+    found, wanted = rows.count(), 2 * size + 100
+    if found > wanted:
+        rows = rows.where(F.xxhash64(key) < int(wanted / found * 2**64) - 2**63)
+    return rows.orderBy(F.xxhash64(key), key, *ties).limit(size)
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
     """Text and label of at most ``size`` labelled documents, chosen by a hash of the id.
 
     Rows without an id or a label take no part. The chosen labels are at most ``size`` small
     rows, so they are broadcast to the scan of the documents.
     """
-    chosen = (
-        labels.select(F.col("doc_id").alias("labelled_id"), F.col(label).alias("label"))
-        .where("labelled_id is not null and label is not null")
-        .orderBy(F.xxhash64("labelled_id"), "labelled_id", "label")
-        .limit(size)
-    )
+    labelled = labels.select(F.col("doc_id").alias("labelled_id"), F.col(label).alias("label"))
+    chosen = chosen_by_hash(labelled.where("labelled_id is not null and label is not null"), "labelled_id", size, "label")
     docs = documents.select("doc_id", "text")
     return docs.join(F.broadcast(chosen), docs.doc_id == chosen.labelled_id).select("doc_id", "text", "label")

@@ -23,6 +23,7 @@ from chainfold.llm import (
     pseudonyms,
     quality_rules,
     statistics,
+    texts,
     toxicity,
     url_rules,
     vector_search,
@@ -199,6 +200,13 @@ def test_pseudonyms_of_dates_and_accounts_fit_together():
     assert pseudonyms.pseudonymise("AB12 4111 1111 1111 1111", b"k")[1] == 1
 
 
+def test_samples_are_the_smallest_hashes(spark):
+    rows = spark.range(5000).select((F.col("id") % 4000).alias("id"))
+    want = rows.orderBy(F.xxhash64("id"), "id").limit(300).collect()
+    assert texts.chosen_by_hash(rows, "id", 300).collect() == want
+    assert texts.chosen_by_hash(rows, "id", 9000).count() == 5000
+
+
 def test_numerals_are_no_letters():
     network = language_network.train_network(["river", "fluss"] * 5 + ["x" * 70], ["en", "de"] * 5 + ["en"])
     assert network.identify(["\u00bd \u00b2 \u2462", "12", None])[0] == ["und"] * 3
