@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainfold.llm.texts import fold, labelled_sample, map_rows, read_table, resident, text_results
+from chainfold.llm.texts import fold, free_name, labelled_sample, map_rows, read_table, resident, text_results
 
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
@@ -232,8 +232,9 @@ def keep_known_languages(documents: DataFrame, network: LanguageNetwork, least_s
     def rows(texts: list[str | None]) -> dict[str, list]:
         return dict(zip(schema.names, kept_network(network).identify(texts), strict=True))
 
-    found = documents.withColumn("_language", text_results(documents.sparkSession, rows, schema))
-    return found.where((F.col("_language.lang_pred") != UNKNOWN) & (F.col("_language.score") >= least_score)).drop("_language")
+    name = free_name(documents, "language")
+    found = documents.withColumn(name, text_results(documents.sparkSession, rows, schema))
+    return found.where((F.col(f"{name}.lang_pred") != UNKNOWN) & (F.col(f"{name}.score") >= least_score)).drop(name)
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

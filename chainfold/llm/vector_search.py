@@ -43,7 +43,7 @@ def _finite(x: Column) -> Column:
 
 def _pack(columns: dict[str, list]) -> dict[str, list]:
     """One row that holds the vectors of a slice as a matrix of integers; short vectors end in zeros."""
-    width = max(map(len, columns["vector"]))
+    width = max([1, *map(len, columns["vector"])])
     matrix = np.zeros((len(columns["vector"]), width), np.int64)
     for row, vector in zip(matrix, columns["vector"], strict=True):
         row[: len(vector)] = vector

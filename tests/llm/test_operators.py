@@ -207,6 +207,20 @@ def test_samples_are_the_smallest_hashes(spark):
     assert texts.chosen_by_hash(rows, "id", 9000).count() == 5000
 
 
+def test_an_empty_vector_has_products_of_zero(spark):
+    vectors = spark.createDataFrame([(0, []), (1, [0.5]), (2, [0.25, 1.0])], "vec_id bigint, embedding array<double>")
+    found = vector_search.top_scores(vectors, F.col("vec_id") == 0).collect()
+    assert sorted((row.vec_id, row.score) for row in found) == [(1, 0), (2, 0)]
+
+
+def test_filters_keep_columns_named_like_their_own(labelled_docs, labels):
+    docs = labelled_docs.withColumn("counts", F.lit(1)).withColumn("Language", F.lit("kept")).withColumn("_counts", F.lit(2))
+    network = language_network.train_network(["river", "fluss"] * 5, ["en", "de"] * 5)
+    for kept in (preference_ranking.keep_good_texts(docs, labels), language_network.keep_known_languages(docs, network, 0.0)):
+        row = kept.first()
+        assert kept.columns == docs.columns and (row["counts"], row["Language"], row["_counts"]) == (1, "kept", 2)
+
+
 def test_numerals_are_no_letters():
     network = language_network.train_network(["river", "fluss"] * 5 + ["x" * 70], ["en", "de"] * 5 + ["en"])
     assert network.identify(["\u00bd \u00b2 \u2462", "12", None])[0] == ["und"] * 3
