@@ -6,9 +6,11 @@ import math
 import os
 import random
 import re
+import zlib
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -93,14 +95,55 @@ def test_toxicity_finds_insults_of_few_examples(spark):
 
 
 def test_nearest_examples_equal_a_full_scan():
+    """Made-up terms, from ones in nearly every example to ones in a single example, and copies."""
     rng = random.Random(4)
-    examples = [(i, i % 2, {t: rng.randint(1, 4) for t in rng.sample(range(12), rng.randint(1, 5))}) for i in range(300)]
-    index = toxicity.build_index([str(t) for t in range(12)], examples, common=0.25)
-    for _ in range(40):
-        counts = {t: rng.randint(1, 3) for t in rng.sample(range(12), 3)}
-        query = dict(zip(*index.vector(counts), strict=True))
-        exact = sorted((-sum(w * query.get(t, 0.0) for t, w in zip(*index.vector(c), strict=True)), i) for i, _, c in examples)
-        assert np.allclose([cosine for cosine, _ in index.nearest(counts, 5)], [-c for c, _ in exact[:5]])
+
+    def counts() -> dict[str, int]:
+        return {f"t{int(900 * rng.random() ** 4)}": rng.randint(1, 4) for _ in range(rng.randint(1, 40))}
+
+    examples = [counts() for _ in range(700)]
+    examples += examples[:30]
+    sizes, terms = np.array([len(x) for x in examples]), pa.array([term for x in examples for term in x])
+    ids, labels = np.arange(len(examples)), np.array([float("t0" in x) for x in examples])
+    index = toxicity.build_index(ids, labels, sizes, terms, np.array([n for x in examples for n in x.values()]))
+    assert sorted(index.ids) == list(ids) and (labels[index.ids] == index.labels).all()
+    held = [dict(zip(*index.vector(x), strict=True)) for x in examples]
+    queries = [counts() for _ in range(60)] + examples[:5] + [{}, {"unknown": 1}]
+    found = index.nearest([index.vector(x) for x in queries], 5)
+    for query, near in zip(queries, found, strict=True):
+        asked = dict(zip(*index.vector(query), strict=True))
+        exact = np.array([sum(w * asked.get(term, 0.0) for term, w in x.items()) for x in held])
+        best = np.sort(exact[exact > 0])[::-1][:5]
+        assert np.allclose([cosine for cosine, _ in near], best, atol=2e-5)
+        assert np.allclose([exact[index.ids[number]] for _, number in near], best, atol=2e-5)
+    assert index.ids[found[60][0][1]] == 0 and index.ids[found[60][1][1]] == 700
+
+
+def test_terms_cover_whole_texts():
+    word = "\u5b57\u6f22" * 40
+    assert "".join(toxicity.count_terms("Zwirbeldok 7 ab")) == "zwirbeldokab"
+    assert sum(len(term) * n for term, n in toxicity.count_terms(word).items()) == len(word)
+
+
+@pytest.mark.parametrize(
+    ("run", "parts", "rest", "column"),
+    [(toxicity.toxicity_scores, 4, 2, "toxic"), (preference_ranking.quality_scores, 3, 1, "quality"), (language_network.predicted_languages, 4, 2, "lang")],
+)
+def test_held_out_labels_teach_nothing(spark, labelled_docs, labels, tmp_path, run, parts, rest, column):
+    """Wrong labels on the held-out ids leave every result as it is."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == rest
+    results = []
+    for folder, wrong in (("right", F.lit(False)), ("wrong", held_out)):
+        docs, marks = labelled_docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "de").otherwise("en")), labels.where("doc_id is not null and quality is not null")
+        if column == "lang":
+            docs = docs.withColumn("lang", F.when(wrong, "xx").otherwise(F.col("lang")))
+        else:
+            marks = marks.withColumn(column, F.when(wrong, 1 - F.col(column)).otherwise(F.col(column)))
+        docs.write.parquet(f"{tmp_path}/{folder}/documents.parquet")
+        marks.write.parquet(f"{tmp_path}/{folder}/labels.parquet")
+        results.append({row.doc_id: row.asDict() for row in run(spark, f"{tmp_path}/{folder}").collect()})
+    assert results[0] == results[1]
+    assert {i for i, row in results[0].items() if row["held_out"]} == {i for i in range(200) if zlib.crc32(str(i).encode()) % parts == rest}
 
 
 def test_url_verdicts_equal_sql(spark):
