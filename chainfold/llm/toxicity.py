@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -146,10 +146,11 @@ class ExampleIndex:
         """Probability of the toxic label, given the neighbours."""
         return float(1 / (1 + np.exp(-self.slope * _log_odds(self.vote(near)) - self.shift)))
 
-    def calibrate(self, k: int, most: int = 2000) -> None:
-        """Fit slope and shift of the votes' log odds to the labels of up to ``most`` examples.
+    def calibrated(self, k: int, most: int = 2000) -> ExampleIndex:
+        """The same index with slope and shift of the votes' log odds fitted to the labels of up to ``most`` examples.
 
-        Each votes on itself without its own label. Few examples leave the votes nearly as they are.
+        Each example is judged by its neighbours without its own label. Few examples leave the votes nearly as
+        they are. What this index has derived stays behind, so the new one is small to send.
         """
         picked = range(0, len(self.ids), -(-len(self.ids) // most) or 1)
         vectors = [(self.places[at], self.weights[at]) for at in (slice(self.starts[e], self.starts[e + 1]) for e in picked)]
@@ -161,7 +162,7 @@ class ExampleIndex:
             rates = 1 / (1 + np.exp(-inputs @ weights))
             slopes = inputs.T @ (rates - labels) + weights - prior
             weights = weights - np.linalg.solve((inputs.T * (rates * (1 - rates))) @ inputs + np.eye(2), slopes)
-        self.slope, self.shift = max(float(weights[0]), 0.1), float(weights[1])
+        return replace(self, slope=max(float(weights[0]), 0.1), shift=float(weights[1]))
 
 
 def _log_odds(rate: float | np.ndarray) -> float | np.ndarray:
@@ -221,7 +222,7 @@ def build_index(ids: np.ndarray, labels: np.ndarray, sizes: np.ndarray, terms: p
         ids, labels, sizes, places, weights = ids[order], labels[order], sizes[order], places[moved], weights[moved]
     starts = np.concatenate(([0], sizes.cumsum())).astype(np.int64)
     rate = (plain.sum() + 0.5) / (len(plain) + 10)
-    return ExampleIndex("\n".join(names), factors, ids, labels, starts, places, weights.astype(np.float32), float(rate))
+    return ExampleIndex("\n".join(names), factors, ids, labels, starts, places.astype(np.int32), weights.astype(np.float32), float(rate))
 
 
 def learn_examples(documents: DataFrame, labels: DataFrame, sample_rows: int = 10_000, neighbours: int = 7) -> ExampleIndex:
@@ -241,9 +242,7 @@ def learn_examples(documents: DataFrame, labels: DataFrame, sample_rows: int = 1
     terms, counts = (pa.concat_arrays(found[name].chunks or [pa.array([], schema.field(name).type)]) for name in ("terms", "counts"))
     sizes = terms.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
     index = build_index(found["doc_id"].to_numpy(), found["label"].to_numpy().astype(float), sizes, terms.flatten(), counts.flatten().to_numpy(zero_copy_only=False))
-    if len(index.ids):
-        index.calibrate(neighbours)
-    return index
+    return index.calibrated(neighbours) if len(index.ids) else index
 
 
 def score_toxicity(documents: DataFrame, index: ExampleIndex, neighbours: int = 7) -> DataFrame:
