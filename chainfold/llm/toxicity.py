@@ -28,7 +28,7 @@ TERMS = re.compile(r"[^\W\d_]{1,5}")
 #: Examples in a block.
 BLOCK = 64
 #: Terms in more than this share of the examples have their weights laid out by block.
-COMMON = 0.05
+COMMON = 0.03
 #: More than single precision can lose in a cosine.
 SLACK = 1e-5
 #: Log-likelihood ratio that a term without any tie to the label passes once in 200 times.
@@ -68,8 +68,8 @@ class ExampleIndex:
     def lists(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Inverted lists, one after another: where each term's list starts, the examples in it and their weights."""
         order = self.places.argsort(kind="stable")
-        examples = np.repeat(np.arange(len(self.ids), dtype=np.int32), np.diff(self.starts))
-        return np.searchsorted(self.places[order], np.arange(len(self.factors) + 1)), examples[order], self.weights[order]
+        examples = np.repeat(np.arange(len(self.ids)), np.diff(self.starts))
+        return np.searchsorted(self.places[order], np.arange(len(self.factors) + 1)), examples[order], self.weights[order].astype(float)
 
     @cached_property
     def rows(self) -> np.ndarray:
@@ -115,13 +115,16 @@ class ExampleIndex:
         cosines = np.zeros_like(rare)
         least = np.full((len(vectors), 1), 2 * SLACK, np.float32)
         # The most promising blocks set a cosine that the others must be able to reach.
-        first = bounds >= np.partition(bounds, -min(2, bounds.shape[1]), axis=1)[:, -min(2, bounds.shape[1]), None]
+        few = min(2, bounds.shape[1])
+        best = np.argpartition(bounds, -few, axis=1)[:, -few:]
+        first = np.zeros(bounds.shape, bool)
+        np.put_along_axis(first, best, True, axis=1)
         for turn in (first, ~first):
             turn &= bounds >= least - SLACK
             for block in np.flatnonzero(turn.any(axis=0)):
                 texts = np.flatnonzero(turn[:, block])
                 cosines[texts, block] = rare[texts, block] + asked[texts] @ self.blocks[block]
-            flat = cosines.reshape(len(vectors), -1)
+            flat = (np.take_along_axis(cosines, best[:, :, None], axis=1) if turn is first else cosines).reshape(len(vectors), -1)
             if flat.shape[1] > k:
                 least = np.maximum(least, np.partition(flat, -k, axis=1)[:, -k, None])
         return [self._ranked(np.flatnonzero(row >= limit - SLACK), row, k) for row, limit in zip(flat, least, strict=True)]
