@@ -2,9 +2,10 @@
 
 A sketch has a fixed number of words, and every shingle flips the bits of its hash in one of them. So two
 sketches differ in at most as many words as the sets have unshared shingles. For sets that are similar
-enough that number is bounded, and a sketch with more words than the bound has an equal word in both: an
-equi-join on sketch words, per band of set sizes, finds every such pair. Texts that meet there form
-families, within which all pairs are verified in blocks.
+enough that number is bounded, and a sketch with more words than the bound has equal words in both: an
+equi-join on sketch words, per band of set sizes, finds every such pair. Where more than one word must be
+equal, each text leaves out the most frequent ones to spare, so a passage that many texts hold brings few of
+them together. Texts that meet form families, within which all pairs are verified in blocks.
 """
 
 from __future__ import annotations
@@ -15,16 +16,17 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from chainfold.llm.components import connected_components
-from chainfold.llm.texts import chosen_by_hash, map_rows, read_table, resident
+from chainfold.llm.texts import map_batches, map_rows, read_table, resident
 from chainfold.operators.joins import checked_broadcast
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SHIFT = np.uint64(31)
+#: Bits of a join key that hold its band.
+BAND = np.uint64(63)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -34,11 +36,10 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ShingleSketcher:
-    """Shingle sets and sketch words for sets that share ``percent`` of their union. ``common`` is sorted."""
+    """Shingle sets and sketch words for sets that share ``percent`` of their union."""
 
     width: int
     percent: int
-    common: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
     growth: float = 1.5
     kept_words: int = 200_000
     known: dict[bytes, int] = field(default_factory=dict)
@@ -70,34 +71,20 @@ class ShingleSketcher:
             size -= 1
         return size
 
-    def sketch(self, shingles: np.ndarray) -> np.ndarray:
-        """Join keys of a set: its sketch words in every band that holds a possible larger partner.
+    def sketch(self, shingles: np.ndarray) -> list[dict]:
+        """Join keys of a set: its sketch words in every band that holds a possible larger partner."""
+        if not len(shingles):
+            return []
+        return [self._words(shingles, band) for band in range(self.band(len(shingles)), self.band(len(shingles) * 100 // self.percent) + 1)]
+
+    def _words(self, shingles: np.ndarray, band: int) -> dict:
+        """Hashes of the sketch words of a band, which ends each of them, and how many need not be looked at.
 
-        Shingles that many texts hold are left out, which changes no bound, so that a passage alone brings
-        no texts together. Sets that consist of such shingles to a large part are sketched with them; the
-        two kinds overlap so far that similar sets always have one in common.
+        A partner has at least one equal word more than ``spare``. Empty words count only if no other need be equal.
         """
-        if not len(shingles):
-            return np.empty(0, np.int64)
-        rare = shingles
-        if len(self.common):
-            place = np.searchsorted(self.common, shingles).clip(max=len(self.common) - 1)
-            rare = shingles[self.common[place] != shingles]
-        share, shared = len(rare) / len(shingles), self.percent / (100 + self.percent)
-        enough = 1 - shared + (0.5 - shared) * 100 / self.percent
-        found = []
-        for band in range(self.band(len(shingles)), self.band(len(shingles) * 100 // self.percent) + 1):
-            if share >= 0.5:
-                found.append(self._words(rare, len(shingles), band, 0))
-            if share <= enough and len(rare) < len(shingles):
-                found.append(self._words(shingles, len(shingles), band, 1))
-        return np.concatenate(found).view(np.int64)
-
-    def _words(self, shingles: np.ndarray, size: int, band: int, kind: int) -> np.ndarray:
-        """Hashes of the sketch words of a band; the empty ones only if no other need be equal."""
-        largest = self.largest(band)
+        size, largest = len(shingles), self.largest(band)
         unshared = (100 - self.percent) * 2 * largest // (100 + self.percent)
-        words = unshared + 1 + unshared // 8
+        words = unshared + 2 + unshared // 8
         place = (_mix(shingles + MIX) >> np.uint64(11)) % np.uint64(words)
         order = np.argsort(place, kind="stable")
         used, starts = np.unique(place[order], return_index=True)
@@ -105,13 +92,15 @@ class ShingleSketcher:
         # No partner is larger than this, so no more words than ``differing`` can change.
         partner = min(largest, size * 100 // self.percent)
         differing = (100 - self.percent) * (size + partner) // (100 + self.percent)
-        if len(used) <= differing:
+        spare = len(used) - differing - 1
+        if spare < 0:
             empty = np.setdiff1d(np.arange(words, dtype=np.uint64), used)
             used, parity = np.concatenate((used, empty)), np.concatenate((parity, np.zeros(len(empty), np.uint64)))
-        return _mix(parity + _mix(used + np.uint64(band << 33 | kind << 32)))
+        keys = _mix(parity + _mix(used + np.uint64(band << 33))) & ~BAND | np.uint64(band)
+        return {"spare": max(0, spare), "keys": keys.view(np.int64)}
 
 
-SKETCHED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("text_class", pa.int64()), ("keys", pa.list_(pa.int64()))])
+SKETCHED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("text_class", pa.int64()), ("bands", pa.list_(pa.struct([("spare", pa.int32()), ("keys", pa.list_(pa.int64()))])))])
 
 
 def _set_hash(shingles: np.ndarray) -> int | None:
@@ -119,71 +108,60 @@ def _set_hash(shingles: np.ndarray) -> int | None:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2**63 if len(shingles) else None
 
 
-def common_shingles(documents: DataFrame, width: int, percent: int, sample_texts: int = 12_000, least: int = 4, most: int = 100_000) -> np.ndarray:
-    """Up to ``most`` shingles that ``least`` texts of a sample hold. They only steer the search for pairs."""
-    sample = chosen_by_hash(documents.select("doc_id"), "doc_id", sample_texts).withColumnRenamed("doc_id", "chosen")
-
-    def rows(columns: dict[str, list]) -> dict[str, list]:
-        sketcher = ShingleSketcher(width, percent)
-        return {"shingle": np.concatenate([sketcher.shingles(text) for text in columns["text"]]).view(np.int64)}
-
-    found = map_rows(documents.join(F.broadcast(sample), F.col("doc_id") == F.col("chosen")), rows, pa.schema([("shingle", pa.int64())]))
-    counted = found.groupBy("shingle").count().where(F.col("count") >= least).orderBy(F.desc("count"), "shingle").limit(most)
-    return np.sort(np.array([row["shingle"] for row in counted.collect()], np.int64).view(np.uint64))
-
-
 def _sketch_texts(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    common = common_shingles(documents, width, percent)
-    name = common.tobytes()
-
     def rows(columns: dict[str, list]) -> dict[str, list]:
-        sketcher = resident((width, percent, name), lambda: ShingleSketcher(width, percent, common))
+        sketcher = resident((width, percent), lambda: ShingleSketcher(width, percent))
         sets = [sketcher.shingles(text) for text in columns["text"]]
         return {
             "doc_id": columns["doc_id"],
             "n_shingles": [len(s) for s in sets],
             "text_class": [_set_hash(s) for s in sets],
-            "keys": [sketcher.sketch(s) for s in sets],
+            "bands": [sketcher.sketch(s) for s in sets],
         }
 
     return map_rows(documents, rows, SKETCHED)
 
 
-RUNS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("key", pa.int64())])
+KEYS = pa.schema([("key", pa.int64()), ("text_class", pa.int64()), ("spare", pa.int32())])
+
 
+def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by key and text class, one for each class that isn't alone with its key.
 
-def _link_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In rows sorted by key, link every document to the first of its run; mark the task's first and last run."""
-    last_key = head = None
+    The first and the last row of a task stay, as their key may go on in another one.
+    """
+    last, met = None, True
     for batch in batches:
         if not batch.num_rows:
             continue
-        ids, keys = (batch[name].to_numpy() for name in ("doc_id", "key"))
-        starts = np.concatenate(([True], keys[1:] != keys[:-1]))
-        heads = ids[np.maximum.accumulate(np.where(starts, np.arange(len(ids)), 0))]
-        if last_key is None:
-            yield pa.RecordBatch.from_pydict({"a": ids[:1], "b": ids[:1], "key": keys[:1]}, schema=RUNS)
-        elif keys[0] == last_key:
-            heads[keys == last_key] = head
-        last_key, head = keys[-1], heads[-1]
-        met = heads != ids
-        yield pa.RecordBatch.from_pydict({"a": ids[met], "b": heads[met], "key": pa.nulls(int(met.sum()), pa.int64())}, schema=RUNS)
-    if last_key is not None:
-        yield pa.RecordBatch.from_pydict({"a": [head], "b": [head], "key": [last_key]}, schema=RUNS)
+        rows = [batch[name].to_numpy() for name in KEYS.names]
+        if last is not None:
+            rows = [np.concatenate(pair) for pair in zip(last, rows, strict=True)]
+        keys, classes, _ = rows
+        new = np.concatenate(([True], (keys[1:] != keys[:-1]) | (classes[1:] != classes[:-1])))
+        rows = [column[new] for column in rows]
+        same = rows[0][1:] == rows[0][:-1]
+        before = np.concatenate(([met], same))
+        shared = before[:-1] | same
+        last, met = [column[-1:] for column in rows], before[-1]
+        yield pa.RecordBatch.from_arrays([pa.array(column[:-1][shared]) for column in rows], schema=KEYS)
+    if last is not None:
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in last], schema=KEYS)
 
 
 def _meetings(keys: DataFrame) -> DataFrame:
-    """Links that connect all documents with a common key.
+    """Links that connect all text classes with a common key, less the most frequent keys that each can spare.
 
-    The rows are sorted once across the cluster, by key and document, so a key that most documents have
-    is spread over as many tasks as it fills. Where a run goes on in another task, both ends are linked.
+    A class and its partner have more keys in common than either can spare, so the rarest of those stays with both.
+    The rows are sorted once across the cluster, and most keys occur once and go no further.
     """
     parts = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = keys.repartitionByRange(parts, "key", "doc_id").sortWithinPartitions("key", "doc_id")
-    met = ordered.mapInArrow(_link_runs, from_arrow_schema(RUNS)).distinct().checkpoint()
-    ends = met.where("key is not null")
-    across = ends.join(ends.groupBy("key").agg(F.min("a").alias("least")), "key").select("a", F.col("least").alias("b"))
-    return met.where("key is null").select("a", "b").unionByName(across).where("a != b")
+    ordered = keys.select(KEYS.names).repartitionByRange(parts, "key", "text_class").sortWithinPartitions("key", "text_class")
+    shared = map_batches(ordered, _shared_keys, KEYS).checkpoint()
+    counted = shared.join(shared.groupBy("key").count().where("count > 1"), "key")
+    frequent_first = Window.partitionBy("text_class", F.col("key").bitwiseAND(int(BAND))).orderBy(F.desc("count"), "key")
+    kept = counted.withColumn("place", F.row_number().over(frequent_first)).where("place > spare").select("key", "text_class").checkpoint()
+    return kept.join(kept.groupBy("key").agg(F.min("text_class").alias("b")), "key").select(F.col("text_class").alias("a"), "b").where("a != b")
 
 
 def shared_sizes(sets: list[np.ndarray], columns: int = 5_000) -> np.ndarray:
@@ -233,9 +211,9 @@ def link_texts(documents: DataFrame, width: int = 5, percent: int = 80, block: i
     sketched = _sketch_texts(documents, width, percent).checkpoint()
     first = sketched.where("text_class is not null").groupBy("text_class").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"))
 
-    keys = sketched.where("text_class is not null and doc_id is not null").select("doc_id", F.explode("keys").alias("key"))
+    keys = sketched.where("text_class is not null and doc_id is not null").select("text_class", F.inline("bands")).select("text_class", "spare", F.explode("keys").alias("key"))
     met = _meetings(keys)
-    families = connected_components(met).select(F.col("node").alias("first_id"), F.col("component").alias("family")).join(first, "first_id").checkpoint()
+    families = connected_components(met).select(F.col("node").alias("text_class"), F.col("component").alias("family")).join(first, "text_class").checkpoint()
 
     sizes = families.groupBy("family").agg(F.ceil(F.greatest(F.count("*") / block, F.sum("size") / block_shingles)).cast("int").alias("blocks"))
     placed = families.join(sizes, "family").withColumn("own", F.pmod(F.hash("text_class"), F.col("blocks")))

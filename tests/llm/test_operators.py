@@ -193,6 +193,15 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs, width, percent):
     assert near_duplicates.keep_one_of_each_group(docs.unionAll(docs), width, percent).count() == len(set(found.values()))
 
 
+def test_passages_of_many_texts_bring_few_of_them_together(spark):
+    own = [prose(100 + i, 90).split() for i in range(300)]
+    texts = [(i, " ".join(words[:60] + prose(i % 30, 20).split() + words[60:])) for i, words in enumerate(own)]
+    sketcher = near_duplicates.ShingleSketcher(5, 80)
+    keys = [(i, band["spare"], int(key)) for i, text in texts for band in sketcher.sketch(sketcher.shingles(text)) for key in band["keys"]]
+    met = near_duplicates._meetings(spark.createDataFrame(keys, "text_class bigint, spare int, key bigint"))
+    assert met.count() < 10
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (7, 7), (None, 3)], "a bigint, b bigint")
     assert {row.node: row.component for row in components.connected_components(chain).collect()} == {i: 1 for i in range(1, 61)} | {100: 100, 101: 100}
