@@ -100,7 +100,8 @@ class ShingleSketcher:
         return {"spare": max(0, spare), "keys": keys.view(np.int64)}
 
 
-SKETCHED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("text_class", pa.int64()), ("bands", pa.list_(pa.struct([("spare", pa.int32()), ("keys", pa.list_(pa.int64()))])))])
+CLASSES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("text_class", pa.int64())])
+KEYS = pa.schema([("key", pa.int64()), ("text_class", pa.int64()), ("spare", pa.int32())])
 
 
 def _set_hash(shingles: np.ndarray) -> int | None:
@@ -108,29 +109,36 @@ def _set_hash(shingles: np.ndarray) -> int | None:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2**63 if len(shingles) else None
 
 
-def _sketch_texts(documents: DataFrame, width: int, percent: int) -> DataFrame:
+def _text_classes(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Shingle count and class of every text; equal sets are one class."""
+
     def rows(columns: dict[str, list]) -> dict[str, list]:
         sketcher = resident((width, percent), lambda: ShingleSketcher(width, percent))
         sets = [sketcher.shingles(text) for text in columns["text"]]
-        return {
-            "doc_id": columns["doc_id"],
-            "n_shingles": [len(s) for s in sets],
-            "text_class": [_set_hash(s) for s in sets],
-            "bands": [sketcher.sketch(s) for s in sets],
-        }
+        return {"doc_id": columns["doc_id"], "n_shingles": [len(s) for s in sets], "text_class": [_set_hash(s) for s in sets]}
 
-    return map_rows(documents, rows, SKETCHED)
+    return map_rows(documents, rows, CLASSES)
 
 
-KEYS = pa.schema([("key", pa.int64()), ("text_class", pa.int64()), ("spare", pa.int32())])
+def _sketch_texts(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """A row for each join key of every text. They take more room than the texts' classes, so they aren't stored."""
+
+    def rows(columns: dict[str, list]) -> dict[str, list]:
+        sketcher = resident((width, percent), lambda: ShingleSketcher(width, percent))
+        sets = [sketcher.shingles(text) for text in columns["text"]]
+        bands = [(_set_hash(s), band["spare"], band["keys"]) for s in sets for band in sketcher.sketch(s)]
+        if not bands:
+            return {name: [] for name in KEYS.names}
+        classes, spares, keys = zip(*bands, strict=True)
+        sizes = [len(k) for k in keys]
+        return {"key": np.concatenate(keys), "text_class": np.repeat(classes, sizes), "spare": np.repeat(np.array(spares, np.int32), sizes)}
 
+    return map_rows(documents, rows, KEYS)
 
-def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by key and text class, one for each class that isn't alone with its key.
 
-    The first and the last row of a task stay, as their key may go on in another one.
-    """
-    last, met = None, True
+def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by key and text class, one for each class that isn't alone with its key."""
+    last, met = None, False
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -145,7 +153,7 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = before[:-1] | same
         last, met = [column[-1:] for column in rows], before[-1]
         yield pa.RecordBatch.from_arrays([pa.array(column[:-1][shared]) for column in rows], schema=KEYS)
-    if last is not None:
+    if met:
         yield pa.RecordBatch.from_arrays([pa.array(column) for column in last], schema=KEYS)
 
 
@@ -153,10 +161,11 @@ def _meetings(keys: DataFrame) -> DataFrame:
     """Links that connect all text classes with a common key, less the most frequent keys that each can spare.
 
     A class and its partner have more keys in common than either can spare, so the rarest of those stays with both.
-    The rows are sorted once across the cluster, and most keys occur once and go no further.
+    Most keys occur once and go no further than the first shuffle. A text has each of its many keys once, so even
+    a key of all texts is a small part of the rows.
     """
     parts = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = keys.select(KEYS.names).repartitionByRange(parts, "key", "text_class").sortWithinPartitions("key", "text_class")
+    ordered = keys.repartition(parts, "key").sortWithinPartitions("key", "text_class")
     shared = map_batches(ordered, _shared_keys, KEYS).checkpoint()
     counted = shared.join(shared.groupBy("key").count().where("count > 1"), "key")
     frequent_first = Window.partitionBy("text_class", F.col("key").bitwiseAND(int(BAND))).orderBy(F.desc("count"), "key")
@@ -208,11 +217,10 @@ def link_texts(documents: DataFrame, width: int = 5, percent: int = 80, block: i
     pairs of blocks, so no task holds more than two blocks, and only trees of links leave a task.
     """
     documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    sketched = _sketch_texts(documents, width, percent).checkpoint()
+    sketched = _text_classes(documents, width, percent).checkpoint()
     first = sketched.where("text_class is not null").groupBy("text_class").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"))
 
-    keys = sketched.where("text_class is not null and doc_id is not null").select("text_class", F.inline("bands")).select("text_class", "spare", F.explode("keys").alias("key"))
-    met = _meetings(keys)
+    met = _meetings(_sketch_texts(documents.where("doc_id is not null"), width, percent))
     families = connected_components(met).select(F.col("node").alias("text_class"), F.col("component").alias("family")).join(first, "text_class").checkpoint()
 
     sizes = families.groupBy("family").agg(F.ceil(F.greatest(F.count("*") / block, F.sum("size") / block_shingles)).cast("int").alias("blocks"))

@@ -196,9 +196,7 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs, width, percent):
 def test_passages_of_many_texts_bring_few_of_them_together(spark):
     own = [prose(100 + i, 90).split() for i in range(300)]
     texts = [(i, " ".join(words[:60] + prose(i % 30, 20).split() + words[60:])) for i, words in enumerate(own)]
-    sketcher = near_duplicates.ShingleSketcher(5, 80)
-    keys = [(i, band["spare"], int(key)) for i, text in texts for band in sketcher.sketch(sketcher.shingles(text)) for key in band["keys"]]
-    met = near_duplicates._meetings(spark.createDataFrame(keys, "text_class bigint, spare int, key bigint"))
+    met = near_duplicates._meetings(near_duplicates._sketch_texts(spark.createDataFrame(texts, "doc_id bigint, text string"), 5, 80))
     assert met.count() < 10
 
 
