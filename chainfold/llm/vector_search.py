@@ -42,16 +42,18 @@ def _finite(x: Column) -> Column:
 
 
 def _pack(columns: dict[str, list]) -> dict[str, list]:
-    """One row that holds the vectors of a slice as a matrix of integers; short vectors end in zeros."""
+    """One row that holds the vectors of a slice as a matrix of integers, as small as their range allows; short vectors end in zeros."""
     width = max([1, *map(len, columns["vector"])])
     matrix = np.zeros((len(columns["vector"]), width), np.int64)
     for row, vector in zip(matrix, columns["vector"], strict=True):
         row[: len(vector)] = vector
-    return {"ids": [np.array(columns["vec_id"], np.int64).tobytes()], "vectors": [matrix.tobytes()], "width": [width]}
+    kind = next(k for k in (np.int16, np.int32, np.int64) if np.iinfo(k).min <= matrix.min() and matrix.max() <= np.iinfo(k).max)
+    return {"ids": [np.array(columns["vec_id"], np.int64).tobytes()], "vectors": [matrix.astype(kind).tobytes()], "width": [width]}
 
 
 def _unpack(ids: bytes, vectors: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(ids, np.int64), np.frombuffer(vectors, np.int64).reshape(-1, width)
+    known = np.frombuffer(ids, np.int64)
+    return known, np.frombuffer(vectors, f"i{len(vectors) // (len(known) * width)}").astype(np.int64).reshape(-1, width)
 
 
 def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -115,8 +117,9 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, block_rows: int
         F.col("vec_id").cast("bigint").alias("vec_id"), F.transform(x, lambda c: F.floor(256 * c)).alias("vector")
     )
     queries = whole.where(is_query)
-    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = max(1, -(-queries.count() // query_rows))
+    found, asking = whole.agg(F.count("*"), F.count_if(is_query)).first()
+    spread = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-found // block_rows)))
+    blocks = max(1, -(-asking // query_rows))
     packed = map_rows(whole, _pack, PACKED, block_rows)
 
     def pack_queries(table: pa.Table) -> pa.Table:
@@ -125,9 +128,10 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, block_rows: int
 
     numbered = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
     asked = numbered.groupBy("block").applyInArrow(pack_queries, "block bigint, q_ids binary, q_vectors binary, q_width bigint")
-    # Each query block is copied to every seat, and a vector block takes one seat, so no task gets all.
+    # Each query block is copied to every seat, and a vector block takes one seat, so no task gets all vectors and
+    # they are shuffled once. Merge joins keep the blocks out of the driver, which collects what is broadcast.
     seats = F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("seat")
-    seated = packed.select("*", F.pmod(F.hash("ids"), F.lit(spread)).alias("seat"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))).alias("block"))
+    seated = packed.select("*", F.pmod(F.hash("ids"), F.lit(spread)).alias("seat"))
 
     def cut(columns: dict[str, list]) -> dict[str, list]:
         row = {name: values[0] for name, values in columns.items()}
@@ -137,15 +141,16 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, block_rows: int
     def collect(columns: dict[str, list]) -> dict[str, list]:
         return dict(zip(("query_id", "vec_id", "score"), _entries({name: values[0] for name, values in columns.items()}), strict=True))
 
-    met = seated.join(asked.select("*", seats), ["block", "seat"])
+    met = seated.join(asked.select("*", seats).hint("merge"), "seat")
     cutoffs = map_rows(met, cut, _longs("block", "query_id", "cutoff"), 1).groupBy("block", "query_id").agg(F.max("cutoff").alias("cutoff"))
 
     def pack_cutoffs(table: pa.Table) -> pa.Table:
         ordered = table.sort_by("query_id")
         return pa.table({"block": [table["block"][0].as_py()]} | {name: [ordered[part].to_numpy().astype(np.int64).tobytes()] for name, part in (("cut_ids", "query_id"), ("cutoffs", "cutoff"))})
 
-    bounded = asked.join(cutoffs.groupBy("block").applyInArrow(pack_cutoffs, "block bigint, cut_ids binary, cutoffs binary"), "block")
-    found = map_rows(seated.join(bounded.select("*", seats), ["block", "seat"]), collect, _longs("query_id", "vec_id", "score"), 1)
+    packed_cutoffs = cutoffs.groupBy("block").applyInArrow(pack_cutoffs, "block bigint, cut_ids binary, cutoffs binary")
+    bounded = asked.join(packed_cutoffs.hint("merge"), "block")
+    found = map_rows(seated.join(bounded.select("*", seats).hint("merge"), "seat"), collect, _longs("query_id", "vec_id", "score"), 1)
     once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return once.withColumn("rank", best).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -301,6 +301,13 @@ def test_language_gradients_and_held_out_words(odd_docs):
     assert language_network.identify_languages(odd_docs, trained).count() == odd_docs.count()
 
 
+def test_vector_blocks_are_not_broadcast(spark):
+    vectors = spark.range(200).select(F.col("id").alias("vec_id"), F.array(F.col("id") / 7, F.lit(-0.5)).alias("embedding"))
+    found = vector_search.top_scores(vectors, F.col("vec_id") % 50 == 0, block_rows=16)
+    assert len(found.collect()) == 20
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_top_scores_equal_sql(spark):
     rng = np.random.default_rng(6)
     rows = [(i, [float(x) for x in rng.integers(-3, 4, 6) / 8]) for i in range(160)] + [(200, None), (250, [1.0, None]), (300, [float("nan")] * 6)]
