@@ -193,6 +193,15 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs, width, percent):
     assert near_duplicates.keep_one_of_each_group(docs.unionAll(docs), width, percent).count() == len(set(found.values()))
 
 
+def test_quality_is_learned_from_every_labelled_text(spark):
+    ids = spark.range(12_000).withColumnRenamed("id", "doc_id")
+    poor = ids.orderBy(F.desc(F.xxhash64("doc_id"))).first().doc_id
+    is_poor = F.col("doc_id") == poor
+    docs = ids.select("doc_id", F.when(is_poor, "# what !!! # # !!! #").otherwise(F.concat(F.lit("plain words about number "), "doc_id")).alias("text"))
+    scores = preference_ranking.score_quality(docs, ids.select("doc_id", F.when(is_poor, 0).otherwise(1).alias("quality")))
+    assert [row.doc_id for row in scores.where("score < 0.5").collect()] == [poor]
+
+
 def test_passages_of_many_texts_bring_few_of_them_together(spark):
     own = [prose(100 + i, 90).split() for i in range(300)]
     texts = [(i, " ".join(words[:60] + prose(i % 30, 20).split() + words[60:])) for i, words in enumerate(own)]
